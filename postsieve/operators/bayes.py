@@ -105,8 +105,8 @@ def _wide(stats: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     return with_g0.groupBy("term").agg(*aggs), consts
 
 
-def _sized_join(cells: DataFrame, per_term: DataFrame) -> DataFrame:
-    n_terms = per_term.count()
+def _sized_join(cells: DataFrame, per_term: DataFrame, n_terms: int | None = None) -> DataFrame:
+    n_terms = per_term.count() if n_terms is None else n_terms
     side = F.broadcast(per_term) if n_terms <= MAX_BROADCAST_TERMS else per_term
     return cells.join(side, "term")
 
@@ -117,9 +117,21 @@ def scores(stats: DataFrame, weights: DataFrame, docs: DataFrame, value: str = "
     A class without statistics has a null score.
     """
     per_term, consts = _wide(stats)
+    return scores_from_terms(per_term, consts, weights, docs, value)
+
+
+def scores_from_terms(
+    per_term: DataFrame,
+    consts: dict[int, float],
+    weights: DataFrame,
+    docs: DataFrame,
+    value: str = "tf",
+    n_terms: int | None = None,
+) -> DataFrame:
+    """Scores from per-term ``mean_c, sd_c, g0_c`` columns and the class constants."""
     cells = weights.join(docs.select("doc_id"), "doc_id", "left_semi")
     x = F.col(value).cast("double")
-    deltas = _sized_join(cells, per_term).select(
+    deltas = _sized_join(cells, per_term, n_terms).select(
         "doc_id",
         *[
             (log_density(x, F.col(f"mean_{c}"), F.col(f"sd_{c}")) - F.col(f"g0_{c}")).alias(f"d_{c}")
@@ -139,6 +151,69 @@ def scores(stats: DataFrame, weights: DataFrame, docs: DataFrame, value: str = "
     )
 
 
+def wide_sums(weights: DataFrame, labels: DataFrame, value: str = "tf") -> DataFrame:
+    """``(term, s1_0, s2_0, s1_1, s2_1)``: per-term sums of each class in one row."""
+    x = F.col(value).cast("double")
+    cols = []
+    for c in CLASSES:
+        sel = F.col("label") == c
+        cols += [
+            F.coalesce(F.sum(F.when(sel, x)), F.lit(0.0)).alias(f"s1_{c}"),
+            F.coalesce(F.sum(F.when(sel, x * x)), F.lit(0.0)).alias(f"s2_{c}"),
+        ]
+    return weights.join(labels.select("doc_id", "label"), "doc_id").groupBy("term").agg(*cols)
+
+
+def terms_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, dict[int, float]]:
+    """Per-term ``mean_c, sd_c, g0_c`` from a wide sums table, and the class constants.
+
+    A narrow projection of the state (no shuffle) plus one aggregation for the
+    constants; classes without rows are left out.
+    """
+    present = [c for c in CLASSES if sizes.get(c, 0) > 0]
+    total = float(sum(sizes.get(c, 0) for c in present))
+    cols = ["term"]
+    for c in CLASSES:
+        if c not in present:
+            cols += [F.lit(0.0).alias(f"mean_{c}"), F.lit(SD_FLOOR).alias(f"sd_{c}"), F.lit(0.0).alias(f"g0_{c}")]
+            continue
+        n = float(sizes[c])
+        s1, s2 = F.col(f"s1_{c}"), F.col(f"s2_{c}")
+        var = (F.lit(n) * s2 - s1 * s1) / F.lit(n * (n - 1)) if n > 1 else F.lit(0.0)
+        sd = F.when(var > 0, F.sqrt(var)).otherwise(F.lit(SD_FLOOR)) if n > 1 else F.lit(SD_FLOOR)
+        mean = s1 / F.lit(n)
+        cols += [mean.alias(f"mean_{c}"), sd.alias(f"sd_{c}")]
+    per_term = state.select(*cols)
+    per_term = per_term.select(
+        "*", *[log_density(F.lit(0.0), F.col(f"mean_{c}"), F.col(f"sd_{c}")).alias(f"g0_{c}") for c in present]
+    )
+    sums = per_term.agg(*[F.sum(f"g0_{c}").alias(f"g{c}") for c in present]).first() if present else None
+    consts = {c: math.log(sizes[c] / total) + float(sums[f"g{c}"] or 0.0) for c in present}
+    return per_term, consts
+
+
+def statistics_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """The long ``(label, term, n_docs, prior, mean, sd)`` table of a wide sums state."""
+    per_term, _ = terms_from_wide_sums(state, sizes)
+    present = [c for c in CLASSES if sizes.get(c, 0) > 0]
+    total = float(sum(sizes[c] for c in present))
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("label"),
+                F.lit(sizes[c]).cast("bigint").alias("n_docs"),
+                F.lit(sizes[c] / total).alias("prior"),
+                F.col(f"mean_{c}").alias("mean"),
+                F.col(f"sd_{c}").alias("sd"),
+            )
+            for c in present
+        ]
+    )
+    return per_term.select("term", F.explode(rows).alias("r")).select(
+        F.col("r.label").cast("int").alias("label"), "term", "r.n_docs", "r.prior", "r.mean", "r.sd"
+    )
+
+
 def predicted(score_0: Column, score_1: Column) -> Column:
     """The class with the larger score; 0 on a tie."""
     return (

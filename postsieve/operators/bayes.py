@@ -31,6 +31,7 @@ CLASSES = (0, 1)
 MAX_BROADCAST_TERMS = 2_000_000
 
 STATS_COLUMNS = ["label", "term", "n_docs", "prior", "mean", "sd"]
+WIDE_SUM_COLUMNS = ("s1_0", "s2_0", "s1_1", "s2_1")
 
 
 def class_sums(weights: DataFrame, labels: DataFrame, value: str = "tf") -> DataFrame:
@@ -105,6 +106,11 @@ def _wide(stats: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     return with_g0.groupBy("term").agg(*aggs), consts
 
 
+def wide_terms(stats: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """Per-term ``mean_c, sd_c, g0_c`` columns and the class constants of a statistics table."""
+    return _wide(stats)
+
+
 def _sized_join(cells: DataFrame, per_term: DataFrame, n_terms: int | None = None) -> DataFrame:
     n_terms = per_term.count() if n_terms is None else n_terms
     side = F.broadcast(per_term) if n_terms <= MAX_BROADCAST_TERMS else per_term

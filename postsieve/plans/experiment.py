@@ -211,3 +211,62 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     text = spark.read.text(join_path(out, "model_summary")).first()["value"]
     rows = [(m, k, v) for m, props in json.loads(text).items() for k, v in props.items()]
     return spark.createDataFrame(rows, "model string, property string, value string")
+
+
+def _unigram_sets(corpus: Corpus) -> tuple[DataFrame, DataFrame, Prepared]:
+    """Balanced training rows, test rows and their unigram-count features."""
+    balanced, test = corpus.balanced, corpus.test
+    return balanced, test, prepare(corpus, "tf", balanced, test)
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse unigram-count vectors over the training vocabulary, with split and label.
+
+    This is the layout every MLlib learner here consumes: ``features`` is a
+    sparse vector whose index i counts the i-th training term in code-point
+    order; ``n_terms`` is the vocabulary size. doc_id is carried, never a feature.
+    """
+    corpus = Corpus(spark, data_dir)
+    balanced, test, prepared = _unigram_sets(corpus)
+    train_rows = prepared.train_vectors.select("doc_id", F.lit("train").alias("split"), "label", "features")
+    test_rows = prepared.test_vectors.select("doc_id", F.lit("test").alias("split"), "label", "features")
+    return train_rows.unionByName(test_rows).withColumn("n_terms", F.lit(len(prepared.vocab)).cast("int"))
+
+
+def single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``(doc_id, actual, predicted, confidence)`` of one learner on unigram counts."""
+    corpus = Corpus(spark, data_dir)
+    balanced, test, prepared = _unigram_sets(corpus)
+    if name == "slda":
+        pred = models.StabilisedLDA.fit(prepared.train_vectors, prepared.vocab).predict(prepared.weights, test, value="w")
+    else:
+        pred = models.predict_mllib(models.fit_mllib(name, prepared.train_vectors), prepared.test_vectors)
+    # Posts without any training term still get a row: learners see an empty vector.
+    return test.select("doc_id", F.col("label").alias("actual")).join(pred, "doc_id", "left").select(
+        "doc_id", "actual", "predicted", "confidence"
+    )
+
+
+def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear soft-margin SVM (cost 3) on unigram counts; the SVM gives no probability."""
+    return single_model(spark, data_dir, "svm").drop("confidence")
+
+
+def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 200 trees on unigram counts, with the forest's class probability."""
+    return single_model(spark, data_dir, "random_forest")
+
+
+def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entropy-split tree with at least five training rows per child."""
+    return single_model(spark, data_dir, "tree").drop("confidence")
+
+
+def slda_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stabilised linear discriminant on the leading principal components of the counts."""
+    return single_model(spark, data_dir, "slda")
+
+
+def maxent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unregularised logistic regression (maximum entropy) on unigram counts."""
+    return single_model(spark, data_dir, "maxent")

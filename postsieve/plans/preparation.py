@@ -119,3 +119,64 @@ def source_relevance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("q").cast("bigint").alias("n_pool"),
     )
     return rates.withColumn("pos_share", F.try_divide(F.col("n_pos").cast("double"), F.col("n_labeled").cast("double")))
+
+
+# Reference SQL (DuckDB dialect) over the four input tables as views; each
+# states what its job returns, for tests that compare the two.
+
+VALIDATED_LABELED_POSTS_SQL = """
+SELECT DISTINCT id AS doc_id, source, created_at, text, user_id, relevant AS label_raw,
+       CAST(CASE WHEN relevant = 'Relevant' THEN 1 WHEN relevant = 'Not Relevant' THEN 0 END AS INTEGER) AS label
+FROM labeled_posts
+"""
+
+NUMBERED_POOL_SQL = """
+SELECT CAST((SELECT coalesce(max(id), 0) FROM labeled_posts)
+            + row_number() OVER (ORDER BY line_no) AS BIGINT) AS doc_id,
+       line_no, source, created_at, text, user_id, CAST(NULL AS INTEGER) AS label
+FROM pool_posts
+"""
+
+STOP_WORDS_SQL = r"""
+WITH stop AS (SELECT DISTINCT unnest(regexp_extract_all(line, '[^ \t\n\r\f\v]+')) AS word FROM stop_list),
+     keep AS (SELECT DISTINCT unnest(regexp_extract_all(line, '[^ \t\n\r\f\v]+')) AS word FROM keep_list)
+SELECT word FROM stop WHERE word NOT IN (SELECT word FROM keep)
+"""
+
+LABELED_PARTITION_SQL = f"""
+WITH l AS ({VALIDATED_LABELED_POSTS_SQL}), p AS ({NUMBERED_POOL_SQL}),
+     both_ AS (SELECT doc_id, label FROM l UNION ALL SELECT doc_id, label FROM p)
+SELECT doc_id, CASE WHEN label IS NOT NULL THEN 'labeled' ELSE 'pool' END AS part, label FROM both_
+"""
+
+RELEVANT_POSTS_SQL = f"""
+SELECT doc_id, source, text FROM ({VALIDATED_LABELED_POSTS_SQL}) WHERE label = 1
+"""
+
+ID_POSITIONS_SQL = """
+SELECT id AS doc_id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS position
+FROM (SELECT DISTINCT id FROM labeled_posts)
+"""
+
+RELIABLE_SOURCE_POSTS_SQL = f"""
+WITH c AS (SELECT * FROM ({VALIDATED_LABELED_POSTS_SQL}) WHERE label IS NOT NULL)
+SELECT doc_id, source, label FROM c WHERE label = 1
+UNION ALL
+SELECT doc_id, source, label FROM c
+WHERE label = 0 AND EXISTS (SELECT 1 FROM c p WHERE p.label = 1 AND p.source IS NOT DISTINCT FROM c.source)
+"""
+
+POSITIVE_SOURCES_SQL = f"""
+SELECT source, CAST(count(*) AS BIGINT) AS n_pos
+FROM ({VALIDATED_LABELED_POSTS_SQL}) WHERE label = 1 GROUP BY source
+"""
+
+SOURCE_RELEVANCE_RATES_SQL = f"""
+WITH rows_ AS (
+  SELECT source, CASE WHEN label IS NOT NULL THEN 1 ELSE 0 END AS l, CASE WHEN label = 1 THEN 1 ELSE 0 END AS p, 0 AS q
+  FROM ({VALIDATED_LABELED_POSTS_SQL})
+  UNION ALL SELECT source, 0, 0, 1 FROM pool_posts)
+SELECT source, CAST(sum(l) AS BIGINT) AS n_labeled, CAST(sum(p) AS BIGINT) AS n_pos, CAST(sum(q) AS BIGINT) AS n_pool,
+       CAST(sum(p) AS DOUBLE) / nullif(sum(l), 0) AS pos_share
+FROM rows_ GROUP BY source
+"""

@@ -91,3 +91,85 @@ def pool_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pool_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool size and an estimate of its number of distinct terms."""
     return sketches.vocabulary_size_estimate(Corpus(spark, data_dir).pool_tokens)
+
+
+# Reference SQL (DuckDB dialect) over the input tables as views.
+
+NUMERIC_SUMMARY_SQL = """
+WITH m AS (
+  SELECT 'labeled_posts' AS table_name, 'id' AS measure, CAST(id AS DOUBLE) AS v FROM labeled_posts
+  UNION ALL SELECT 'labeled_posts', 'text_length', CAST(length(text) AS DOUBLE) FROM labeled_posts
+  UNION ALL SELECT 'pool_posts', 'line_no', CAST(line_no AS DOUBLE) FROM pool_posts
+  UNION ALL SELECT 'pool_posts', 'text_length', CAST(length(text) AS DOUBLE) FROM pool_posts)
+SELECT table_name, measure, CAST(count(v) AS BIGINT) AS n, CAST(count(*) - count(v) AS BIGINT) AS n_null,
+       min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean,
+       quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM m GROUP BY table_name, measure
+"""
+
+TOP_CATEGORY_VALUES_SQL = """
+WITH cells AS (
+  SELECT 'labeled_posts' AS table_name, c.column_name, c.value
+  FROM labeled_posts, unnest([{'column_name': 'source', 'value': source}, {'column_name': 'relevant', 'value': relevant},
+                              {'column_name': 'user_id', 'value': user_id}, {'column_name': 'time_zone', 'value': time_zone},
+                              {'column_name': 'place', 'value': place}]) AS u(c)
+  UNION ALL
+  SELECT 'pool_posts', c.column_name, c.value
+  FROM pool_posts, unnest([{'column_name': 'source', 'value': source}, {'column_name': 'user_id', 'value': user_id},
+                           {'column_name': 'time_zone', 'value': time_zone}, {'column_name': 'place', 'value': place}]) AS u(c)),
+counts AS (SELECT table_name, column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL
+           GROUP BY table_name, column_name, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value) AS rank FROM counts)
+SELECT table_name, column_name, CAST(rank AS INTEGER) AS rank, value, CAST(n AS BIGINT) AS n FROM ranked WHERE rank <= 6
+"""
+
+AUTHOR_ACTIVITY_SQL = """
+WITH rows_ AS (SELECT user_id, text, 1 AS l, 0 AS q FROM (SELECT DISTINCT id, user_id, text FROM labeled_posts)
+               UNION ALL SELECT user_id, text, 0, 1 FROM pool_posts)
+SELECT user_id, CAST(sum(l) AS BIGINT) AS n_labeled, CAST(sum(q) AS BIGINT) AS n_pool,
+       CAST(count(DISTINCT text) AS BIGINT) AS n_texts,
+       CAST(sum(q) AS DOUBLE) / (SELECT count(*) FROM pool_posts) AS pool_share
+FROM rows_ GROUP BY user_id
+"""
+
+# Lower-case, drop one leading 'rt @handle:' with the blanks after it,
+# collapse whitespace runs, trim; empty becomes null.
+NORM_TEXT_SQL = (
+    r"nullif(trim(regexp_replace(regexp_replace(lower({col}), '^rt @[^ \t\n\r\f\v]*?:[ \t\n\r\f\v]*', ''),"
+    r" '[ \t\n\r\f\v]+', ' ', 'g'), ' '), '')"
+)
+
+LABELED_NORM_SQL = f"""
+SELECT DISTINCT id AS doc_id,
+       CAST(CASE WHEN relevant = 'Relevant' THEN 1 WHEN relevant = 'Not Relevant' THEN 0 END AS INTEGER) AS label,
+       {NORM_TEXT_SQL.format(col="text")} AS norm_text
+FROM labeled_posts
+"""
+
+DUPLICATE_TEXT_GROUPS_SQL = f"""
+WITH rows_ AS (SELECT norm_text, label, 0 AS q FROM ({LABELED_NORM_SQL})
+               UNION ALL SELECT {NORM_TEXT_SQL.format(col="text")}, NULL, 1 FROM pool_posts)
+SELECT norm_text, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(1 - q) AS BIGINT) AS n_labeled,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_pos, CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_neg,
+       CAST(sum(q) AS BIGINT) AS n_pool
+FROM rows_ WHERE norm_text IS NOT NULL GROUP BY norm_text HAVING count(*) >= 2
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+WITH p AS (SELECT * FROM ({LABELED_NORM_SQL}) WHERE label IS NOT NULL AND norm_text IS NOT NULL)
+SELECT a.doc_id, a.label, a.norm_text, CAST(count(*) AS BIGINT) AS n_other
+FROM p a JOIN p b ON a.norm_text = b.norm_text AND a.label <> b.label
+GROUP BY a.doc_id, a.label, a.norm_text
+"""
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH c AS (SELECT * FROM ({LABELED_NORM_SQL}) WHERE label IS NOT NULL),
+     r AS (SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(doc_id AS VARCHAR)), doc_id) AS pos,
+                  count(*) OVER () AS n FROM c),
+     s AS (SELECT doc_id, label, norm_text, CASE WHEN pos <= (3 * n) // 5 THEN 'train' ELSE 'test' END AS split FROM r),
+     tr AS (SELECT norm_text, count(*) AS n_train, count(*) FILTER (WHERE label = 1) AS n_train_1
+            FROM s WHERE split = 'train' AND norm_text IS NOT NULL GROUP BY norm_text)
+SELECT t.doc_id, CAST(tr.n_train AS BIGINT) AS n_train_copies,
+       CASE WHEN t.label = 1 THEN tr.n_train_1 = tr.n_train ELSE tr.n_train_1 = 0 END AS label_agrees
+FROM s t JOIN tr ON t.norm_text = tr.norm_text WHERE t.split = 'test'
+"""

@@ -23,7 +23,14 @@ def roundtrip(spark: SparkSession, df: DataFrame, folder: str, name: str = "tabl
 
 def write_report_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a small report as CSV with a header; nulls are written as empty fields."""
-    writer = df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

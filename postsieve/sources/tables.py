@@ -63,6 +63,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -41,7 +41,16 @@ TREE_MIN_ROWS = 5
 # this many features: the terms held by most training posts.
 SLDA_MAX_FEATURES = 2000
 MLLIB_MODELS = ("svm", "random_forest", "tree", "slda", "maxent")
+TREE_MODELS = ("random_forest", "tree")
 ROWS_PER_TRAINING_PARTITION = 200_000
+# Tree learners spread even small training sets over the cores, but no
+# partition gets fewer rows than this, so per-task overhead stays small.
+MIN_ROWS_PER_TRAINING_PARTITION = 500
+# Tree learners group this much node statistics per pass over the data; more
+# memory means fewer passes for deep trees and large forests.
+TREE_NODE_MEMORY_MB = 2048
+# Convergence tolerance of the SVM solver (the usual libsvm default is 1e-3).
+SVM_TOLERANCE = 1e-4
 
 
 def vectorize(term_lists: DataFrame, vocab: list[str], col: str = "terms") -> DataFrame:
@@ -60,13 +69,27 @@ def tfidf_vectors(counts: DataFrame, idf: list[float]) -> DataFrame:
 def build_learner(name: str, n_train: int):
     if name == "svm":
         # C-SVM with cost C equals a hinge loss averaged over n rows with L2 weight 1/(C n).
-        return LinearSVC(regParam=1.0 / (SVM_COST * max(n_train, 1)), standardization=False, maxIter=200)
+        return LinearSVC(
+            regParam=1.0 / (SVM_COST * max(n_train, 1)), standardization=False, maxIter=200, tol=SVM_TOLERANCE
+        )
     if name == "random_forest":
         return RandomForestClassifier(
-            numTrees=FOREST_TREES, featureSubsetStrategy="sqrt", maxDepth=MAX_DEPTH, seed=SEED, maxBins=32
+            numTrees=FOREST_TREES,
+            featureSubsetStrategy="sqrt",
+            maxDepth=MAX_DEPTH,
+            seed=SEED,
+            maxBins=32,
+            maxMemoryInMB=TREE_NODE_MEMORY_MB,
+            cacheNodeIds=True,
         )
     if name == "tree":
-        return DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=TREE_MIN_ROWS, maxDepth=MAX_DEPTH, seed=SEED)
+        return DecisionTreeClassifier(
+            impurity="entropy",
+            minInstancesPerNode=TREE_MIN_ROWS,
+            maxDepth=MAX_DEPTH,
+            seed=SEED,
+            maxMemoryInMB=TREE_NODE_MEMORY_MB,
+        )
     if name == "maxent":
         return LogisticRegression(regParam=0.0, maxIter=200, standardization=False)
     raise ValueError(name)
@@ -82,6 +105,10 @@ def fit_mllib(name: str, train: DataFrame):
     rows = train.select("features", F.col("label").cast("double").alias("label"))
     n = rows.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    if name in TREE_MODELS:
+        # Tree learners do much work per pass, so even small sets use every core.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parts = max(parts, min(cores, n // MIN_ROWS_PER_TRAINING_PARTITION))
     cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_learner(name, n).fit(cached)

@@ -8,7 +8,7 @@ costs one row per task and document, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import text as T
@@ -24,14 +24,22 @@ def corpus_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
+def count_in_row(terms: Column) -> Column:
+    """``array<struct<term, tf>>``: each distinct element of ``terms`` with its count.
+
+    All tokens of a post are in one row, so counting them there needs no
+    shuffle; only the non-zero cells leave the row.
+    """
+    distinct = F.array_distinct(terms)
+    return F.transform(
+        distinct, lambda x: F.struct(x.alias("term"), F.size(F.filter(terms, lambda y: y == x)).cast("bigint").alias("tf"))
+    )
+
+
 def term_counts(tokens: DataFrame, min_chars: int = MIN_TERM_CHARS) -> DataFrame:
     """``(doc_id, term, tf)`` for tokens of at least ``min_chars`` code points."""
     terms = F.filter("tokens", lambda t: F.char_length(t) >= min_chars)
-    return (
-        tokens.select("doc_id", F.explode(terms).alias("term"))
-        .groupBy("doc_id", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    return tokens.select("doc_id", F.explode(count_in_row(terms)).alias("c")).select("doc_id", "c.term", "c.tf")
 
 
 def ascii_only(dtm: DataFrame) -> DataFrame:

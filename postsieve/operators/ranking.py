@@ -34,10 +34,11 @@ def positions(df: DataFrame, order_cols: list[str], bucket: Column, name: str =
     ``bucket`` must be monotone in that order: every row of a lower bucket sorts
     before every row of a higher one. ``order_cols`` must be unique per row.
     """
-    local = df.withColumn("_bucket", bucket).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
-    )
-    sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_n"))
+    keyed = df.withColumn("_bucket", bucket)
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
+    # Bucket sizes from a partial count of the input: one row per task and
+    # bucket reaches the shuffle, and the ranking window runs only once.
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: a bounded table, so a window without partition is cheap here.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -52,8 +52,12 @@ class Corpus:
 
     @cached_property
     def pool(self) -> DataFrame:
-        """Pool rows numbered after the largest labelled id."""
-        return posts.number_pool(self.raw_pool, self.max_id).persist(StorageLevel.MEMORY_AND_DISK)
+        """Pool rows numbered after the largest labelled id.
+
+        Not cached: the pool is the largest table, so each job re-reads only the
+        columns it needs, and repeated uses inside one plan share the shuffle.
+        """
+        return posts.number_pool(self.raw_pool, self.max_id)
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -121,7 +121,7 @@ def source_relevance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.withColumn("pos_share", F.try_divide(F.col("n_pos").cast("double"), F.col("n_labeled").cast("double")))
 
 
-# Reference SQL (DuckDB dialect) over the four input tables as views; each
+# SQL statements of the results (DuckDB dialect) over the four input tables as views; each
 # states what its job returns, for tests that compare the two.
 
 VALIDATED_LABELED_POSTS_SQL = """

@@ -93,7 +93,7 @@ def approx_pool_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.vocabulary_size_estimate(Corpus(spark, data_dir).pool_tokens)
 
 
-# Reference SQL (DuckDB dialect) over the input tables as views.
+# SQL statements of the results (DuckDB dialect) over the input tables as views.
 
 NUMERIC_SUMMARY_SQL = """
 WITH m AS (

@@ -36,7 +36,7 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.class_counts(corpus.split, corpus.balanced)
 
 
-# Reference SQL (DuckDB dialect) over the input tables as views.
+# SQL statements of the results (DuckDB dialect) over the input tables as views.
 
 CLASSIFIED_POSTS_SQL = """
 SELECT DISTINCT id AS doc_id,

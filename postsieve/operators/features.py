@@ -93,32 +93,31 @@ def tfidf(dtm: DataFrame, n_docs: int, df_table: DataFrame | None = None) -> Dat
     )
 
 
+def trigram_list(tokens: Column) -> Column:
+    """The runs of three consecutive tokens, joined by single spaces, in order.
+
+    Lists shorter than three give an empty array (``sequence`` would count down).
+    """
+    n = F.size(tokens)
+    starts = F.when(n >= 3, F.sequence(F.lit(1), n - 2)).otherwise(F.array().cast("array<int>"))
+    return F.transform(
+        starts,
+        lambda p: F.concat_ws(" ", F.element_at(tokens, p), F.element_at(tokens, p + 1), F.element_at(tokens, p + 2)),
+    )
+
+
 def word_trigrams(tokens: DataFrame) -> DataFrame:
-    """``(doc_id, pos, trigram)`` for every run of three consecutive tokens."""
-    n = F.size("tokens")
-    starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
-    return tokens.select(
-        "doc_id",
-        F.explode(
-            F.transform(
-                starts,
-                lambda p: F.struct(
-                    p.alias("pos"),
-                    F.concat_ws(
-                        " ",
-                        F.element_at("tokens", p + 1),
-                        F.element_at("tokens", p + 2),
-                        F.element_at("tokens", p + 3),
-                    ).alias("trigram"),
-                ),
-            )
-        ).alias("t"),
-    ).select("doc_id", F.col("t.pos").cast("int").alias("pos"), F.col("t.trigram").alias("trigram"))
-
-
-def trigram_counts(trigrams: DataFrame) -> DataFrame:
-    """``(doc_id, term, tf)`` for word trigrams."""
-    return trigrams.groupBy("doc_id", F.col("trigram").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
+    """``(doc_id, pos, trigram)`` for every run of three consecutive tokens, pos from 0."""
+    return tokens.select("doc_id", F.posexplode(trigram_list(F.col("tokens"))).alias("pos", "trigram")).select(
+        "doc_id", F.col("pos").cast("int").alias("pos"), "trigram"
+    )
+
+
+def trigram_counts(tokens: DataFrame) -> DataFrame:
+    """``(doc_id, term, tf)`` for word trigrams, counted inside each post's row."""
+    return tokens.select("doc_id", F.explode(count_in_row(trigram_list(F.col("tokens")))).alias("c")).select(
+        "doc_id", "c.term", "c.tf"
+    )
 
 
 def term_class_frequency(dtm: DataFrame, labels: DataFrame) -> DataFrame:

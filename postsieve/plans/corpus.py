@@ -80,7 +80,7 @@ class Corpus:
 
     @cached_property
     def labeled_trigram_dtm(self) -> DataFrame:
-        return features.trigram_counts(features.word_trigrams(self.labeled_tokens))
+        return features.trigram_counts(self.labeled_tokens)
 
     @cached_property
     def pool_tokens(self) -> DataFrame:

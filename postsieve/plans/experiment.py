@@ -38,13 +38,7 @@ class Prepared:
 
 
 def trigram_lists(tokens: DataFrame) -> DataFrame:
-    n = F.size("tokens")
-    starts = F.when(n >= 3, F.sequence(F.lit(1), n - 2)).otherwise(F.array().cast("array<int>"))
-    grams = F.transform(
-        starts,
-        lambda p: F.concat_ws(" ", F.element_at("tokens", p), F.element_at("tokens", p + 1), F.element_at("tokens", p + 2)),
-    )
-    return tokens.select("doc_id", grams.alias("terms"))
+    return tokens.select("doc_id", features.trigram_list(F.col("tokens")).alias("terms"))
 
 
 def unigram_lists(tokens: DataFrame) -> DataFrame:

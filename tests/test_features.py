@@ -39,7 +39,7 @@ def test_trigrams(spark):
 
 def test_trigram_counts_sum_to_length_minus_two(spark):
     tokens = spark.createDataFrame([(1, ["a", "b", "a", "b", "a"])], "doc_id bigint, tokens array<string>")
-    counts = {r["term"]: r["tf"] for r in features.trigram_counts(features.word_trigrams(tokens)).collect()}
+    counts = {r["term"]: r["tf"] for r in features.trigram_counts(tokens).collect()}
     assert counts == {"a b a": 2, "b a b": 1}
 
 

@@ -85,12 +85,12 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms held by at least 1% of pool posts, with their document frequency."""
     corpus = Corpus(spark, data_dir)
-    return sketches.heavy_terms(corpus.pool_tokens, corpus.raw_pool.count())
+    return sketches.heavy_terms(corpus.pool_line_tokens, corpus.raw_pool.count())
 
 
 def approx_pool_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool size and an estimate of its number of distinct terms."""
-    return sketches.vocabulary_size_estimate(Corpus(spark, data_dir).pool_tokens)
+    return sketches.vocabulary_size_estimate(Corpus(spark, data_dir).pool_line_tokens)
 
 
 # SQL statements of the results (DuckDB dialect) over the input tables as views.

@@ -69,6 +69,30 @@ def label_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def pool_source_profile(spark: SparkSession, data_dir: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Per posting client of the pool: volume and how often the model calls its posts relevant.
+
+    Complements the labelled rates of ``source_relevance_rates`` with the whole
+    unlabelled pool, so clients that rarely appear among labelled posts can be
+    judged too. Counts are partial per task before the shuffle by source, so a
+    client that writes a large share of the pool is not gathered in one task.
+    """
+    corpus = Corpus(spark, data_dir)
+    preds = pool_predictions(corpus).join(corpus.pool.select("doc_id", "source"), "doc_id")
+    is_pos = F.col("predicted") == 1
+    profile = preds.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_pool"),
+        F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("n_predicted_relevant"),
+        F.sum(F.when(is_pos & (F.col("confidence") >= threshold), 1).otherwise(0)).cast("bigint").alias(
+            "n_confident_relevant"
+        ),
+    )
+    return profile.withColumn(
+        "predicted_relevant_share",
+        F.try_divide(F.col("n_predicted_relevant").cast("double"), F.col("n_pool").cast("double")),
+    )
+
+
 def confident_rows(spark: SparkSession, data_dir: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Pool predictions with confidence at least the threshold, as new labels."""
     preds = pool_predictions(Corpus(spark, data_dir))

@@ -74,3 +74,18 @@ def test_term_class_frequency_and_top_terms(spark, sf001, token_lists):
     for c in (0, 1):
         ranked = sorted(df[c], key=lambda t: (-df[c][t], t.encode("utf-8")))[:20]
         assert [top[(c, i + 1)] for i in range(len(ranked))] == [(t, df[c][t]) for t in ranked]
+
+
+def test_pool_source_profile_adds_up(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from postsieve.plans import bayes_jobs
+
+    profile = bayes_jobs.pool_source_profile(spark, sf0001)
+    corpus = Corpus(spark, sf0001)
+    preds = bayes_jobs.pool_predictions(corpus)
+    totals = profile.agg(F.sum("n_pool"), F.sum("n_predicted_relevant"), F.sum("n_confident_relevant")).first()
+    assert totals[0] == corpus.raw_pool.count()
+    assert totals[1] == preds.filter("predicted = 1").count()
+    assert totals[2] == preds.filter("predicted = 1 AND confidence >= 0.95").count()
+    assert profile.count() == corpus.raw_pool.select("source").distinct().count()

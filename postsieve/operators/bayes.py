@@ -170,32 +170,78 @@ def wide_sums(weights: DataFrame, labels: DataFrame, value: str = "tf") -> DataF
     return weights.join(labels.select("doc_id", "label"), "doc_id").groupBy("term").agg(*cols)
 
 
-def terms_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, dict[int, float]]:
-    """Per-term ``mean_c, sd_c, g0_c`` from a wide sums table, and the class constants.
+def _class_moments(sizes: dict[int, int]) -> dict[int, tuple[Column, Column]]:
+    """``mean`` and ``sd`` columns of each class over a wide sums table.
 
-    A narrow projection of the state (no shuffle) plus one aggregation for the
-    constants; classes without rows are left out.
+    A class without rows gets mean 0 and the floor sd; it has no constant and
+    is never predicted.
     """
-    present = [c for c in CLASSES if sizes.get(c, 0) > 0]
-    total = float(sum(sizes.get(c, 0) for c in present))
-    cols = ["term"]
+    out = {}
     for c in CLASSES:
-        if c not in present:
-            cols += [F.lit(0.0).alias(f"mean_{c}"), F.lit(SD_FLOOR).alias(f"sd_{c}"), F.lit(0.0).alias(f"g0_{c}")]
+        n = float(sizes.get(c, 0))
+        if n <= 0:
+            out[c] = (F.lit(0.0), F.lit(SD_FLOOR))
             continue
-        n = float(sizes[c])
         s1, s2 = F.col(f"s1_{c}"), F.col(f"s2_{c}")
-        var = (F.lit(n) * s2 - s1 * s1) / F.lit(n * (n - 1)) if n > 1 else F.lit(0.0)
-        sd = F.when(var > 0, F.sqrt(var)).otherwise(F.lit(SD_FLOOR)) if n > 1 else F.lit(SD_FLOOR)
-        mean = s1 / F.lit(n)
+        if n > 1:
+            var = (F.lit(n) * s2 - s1 * s1) / F.lit(n * (n - 1))
+            sd = F.when(var > 0, F.sqrt(var)).otherwise(F.lit(SD_FLOOR))
+        else:
+            sd = F.lit(SD_FLOOR)
+        out[c] = (s1 / F.lit(n), sd)
+    return out
+
+
+def _present(sizes: dict[int, int]) -> list[int]:
+    return [c for c in CLASSES if sizes.get(c, 0) > 0]
+
+
+def per_term_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Per-term ``mean_c, sd_c, g0_c`` of a wide sums table: a narrow projection, no shuffle."""
+    moments = _class_moments(sizes)
+    cols = ["term"]
+    for c in CLASSES:
+        mean, sd = moments[c]
         cols += [mean.alias(f"mean_{c}"), sd.alias(f"sd_{c}")]
     per_term = state.select(*cols)
-    per_term = per_term.select(
-        "*", *[log_density(F.lit(0.0), F.col(f"mean_{c}"), F.col(f"sd_{c}")).alias(f"g0_{c}") for c in present]
+    return per_term.select(
+        "*",
+        *[
+            (log_density(F.lit(0.0), F.col(f"mean_{c}"), F.col(f"sd_{c}")) if c in _present(sizes) else F.lit(0.0)).alias(
+                f"g0_{c}"
+            )
+            for c in CLASSES
+        ],
     )
-    sums = per_term.agg(*[F.sum(f"g0_{c}").alias(f"g{c}") for c in present]).first() if present else None
-    consts = {c: math.log(sizes[c] / total) + float(sums[f"g{c}"] or 0.0) for c in present}
-    return per_term, consts
+
+
+def constant_aggregates(sizes: dict[int, int]) -> list[Column]:
+    """Aggregates over a wide sums table giving, per class with rows, the sum of g(0) over all terms.
+
+    They can ride along with any pass over the table, for example as observed
+    metrics of the write that stores it.
+    """
+    moments = _class_moments(sizes)
+    return [F.sum(log_density(F.lit(0.0), *moments[c])).alias(f"g{c}") for c in _present(sizes)]
+
+
+def class_constants(sizes: dict[int, int], g0_sums) -> dict[int, float]:
+    """ln(prior) plus the summed g(0) of each class with rows."""
+    present = _present(sizes)
+    total = float(sum(sizes[c] for c in present))
+    return {c: math.log(sizes[c] / total) + float(g0_sums[f"g{c}"] or 0.0) for c in present}
+
+
+def terms_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, dict[int, float]]:
+    """Per-term ``mean_c, sd_c, g0_c`` from a wide sums table, and the class constants.
+
+    A narrow projection of the state (no shuffle) plus one aggregation for the
+    constants; classes without rows are left out of the constants.
+    """
+    per_term = per_term_from_wide_sums(state, sizes)
+    aggs = constant_aggregates(sizes)
+    g0_sums = state.agg(*aggs).first() if aggs else {}
+    return per_term, class_constants(sizes, g0_sums)
 
 
 def statistics_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> DataFrame:

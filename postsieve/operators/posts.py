@@ -61,17 +61,3 @@ def number_pool(pool_raw: DataFrame, offset: int) -> DataFrame:
         "user_id",
         F.lit(None).cast("int").alias("label"),
     )
-
-
-def ingest_counts(raw: DataFrame, validated: DataFrame) -> dict[str, int]:
-    """Rows read, copies dropped and rows quarantined."""
-    rows_read = raw.count()
-    kept = validated.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.coalesce(F.sum(F.when(F.col("label").isNull(), 1).otherwise(0)), F.lit(0)).alias("quarantined"),
-    ).first()
-    return {
-        "rows_read": rows_read,
-        "copies_dropped": rows_read - kept["kept"],
-        "rows_quarantined": kept["quarantined"],
-    }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.operators import posts, ranking
@@ -25,17 +25,30 @@ def ingest_labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows whose label names no class are written to a quarantine table with their
     raw value, and the counts of rows read, copies dropped and rows quarantined
-    go to a small log beside them.
+    go to a small log beside them. The counts are observed while the table is
+    written, so they cost no extra pass over the export.
     """
     corpus = Corpus(spark, data_dir)
     out = run_dir(spark, "ingest_labeled_posts")
-    validated = corpus.labeled.select(*posts.LABELED_COLUMNS)
-    validated.write.mode("overwrite").parquet(join_path(out, "labeled_posts"))
+    read_seen, kept_seen = Observation("rows_read"), Observation("rows_kept")
+    raw = corpus.raw_labeled.observe(read_seen, F.count(F.lit(1)).alias("rows_read"))
+    validated = posts.validate_labeled(raw).select(*posts.LABELED_COLUMNS)
+    validated.observe(
+        kept_seen,
+        F.count(F.lit(1)).alias("kept"),
+        F.sum(F.when(F.col("label").isNull(), 1).otherwise(0)).alias("quarantined"),
+    ).write.mode("overwrite").parquet(join_path(out, "labeled_posts"))
     written = spark.read.parquet(join_path(out, "labeled_posts"))
     written.filter(F.col("label").isNull()).select("doc_id", "label_raw").write.mode("overwrite").parquet(
         join_path(out, "quarantine")
     )
-    counts = posts.ingest_counts(corpus.raw_labeled, written)
+    rows_read = int(read_seen.get.get("rows_read") or 0)
+    kept = kept_seen.get
+    counts = {
+        "rows_read": rows_read,
+        "copies_dropped": rows_read - int(kept.get("kept") or 0),
+        "rows_quarantined": int(kept.get("quarantined") or 0),
+    }
     store.write_log(spark, join_path(out, "counts"), json.dumps(counts))
     return written
 

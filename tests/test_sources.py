@@ -47,3 +47,18 @@ def test_round_log_replaces_a_rerun_round(spark):
     got = sorted(tuple(r) for r in store.read_round_log(spark, path).select("round", "v").collect())
     assert got == [(1, "a"), (2, "c")]
     assert F is not None
+
+
+def test_ingest_counts_are_logged(spark, sf001):
+    import json
+
+    from postsieve.plans.preparation import ingest_labeled_posts
+
+    written = ingest_labeled_posts(spark, sf001)
+    folder = written.inputFiles()[0].rsplit("/labeled_posts/", 1)[0]
+    counts = json.loads(spark.read.text(join_path(folder, "counts")).first()["value"])
+    raw = spark.read.parquet(f"{sf001}/labeled_posts.parquet")
+    assert counts["rows_read"] == raw.count()
+    assert counts["copies_dropped"] == raw.count() - raw.select("id").distinct().count()
+    assert counts["rows_quarantined"] == written.filter(F.col("label").isNull()).count()
+    assert spark.read.parquet(join_path(folder, "quarantine")).count() == counts["rows_quarantined"]

@@ -42,7 +42,7 @@ def work_root(spark: SparkSession) -> str:
 
     It is the folder the session names in ``spark.checkpoint.dir``. A cluster must
     set it to storage every executor can reach. Only a local session without the
-    setting gets a fresh folder of its own, which is then recorded on the session.
+    setting gets a fresh folder of its own, which its context remembers.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -54,7 +54,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="postsieve-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -21,9 +21,7 @@ TABLES = ("labeled_posts", "pool_posts", "stop_list", "keep_list")
 def spark(tmp_path_factory):
     session = local_session(cores=8, shuffle_partitions=8, app="postsieve-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        work = str(tmp_path_factory.mktemp("work"))
-        session.sparkContext.setCheckpointDir(work)
-        session.conf.set("spark.checkpoint.dir", work)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("work")))
     yield session
 
 

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.llm import chat, exact_dedup, mixing, near_duplicates, quality, sentencepiece, sharding
+from postsieve.llm import (
+    exact_dedup,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    sentencepiece,
+    sharding,
+)
 from postsieve.sources.tables import table_path
 
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -72,3 +81,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece tokens of every document."""
     return sentencepiece.encode_documents(documents(spark, data_dir), sentencepiece_model())
+
+
+def passages_of_earlier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    return repeated_passages.repeated_passages(documents(spark, data_dir))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents, with one in seven held out of training by the CRC-32 of its id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return language_model.score_documents(documents(spark, data_dir).withColumn("held_out", held_out))

@@ -25,19 +25,19 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_CODE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+_STEP = 0x9E3779B97F4A7C15
+_STEP_INVERSE = pow(_STEP, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between batches."""
-    known = _powers.get(int(base))
+    known = _powers.get(base)
     if known is None or len(known) < n:
         known = np.full(max(n, SLICE_BYTES), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        _powers[int(base)] = known
+        _powers[base] = known
     return known[:n]
 
 
@@ -91,8 +91,8 @@ def hashed_words(texts: pa.Array, lower: bool) -> Words:
     starts = np.flatnonzero(~separator & before)
     ends = np.flatnonzero(~separator & after) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _power(_STEP, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power(_STEP_INVERSE, len(data))[starts]
+    np.cumsum(_BYTE_CODE[data] * powers(_STEP, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers(_STEP_INVERSE, len(data))[starts]
     return Words(mixed(hashes), np.searchsorted(starts, bounds), starts, ends)
 
 

@@ -14,9 +14,11 @@ Two documents link when their sets of word n-grams have a Jaccard similarity of
    lacks is an n-gram outside the overlap, so bit counts bound the overlap from above.
 4. **Exact intersection** of the sorted n-gram hashes decides the pairs that are left.
 
-A tile of many near copies isn't compared pair by pair. Its members are first compared with
-one of them; afterwards only members that aren't yet in the tile's largest component are
-compared with the rest, in blocks, until no pair of different components is left unseen.
+A tile of many near copies isn't compared pair by pair. All members are compared with the tile's
+head, the document that shares most tiles. Two members that both link with the head are connected.
+If a member X doesn't link with the head H, then another member Y can link with X only if X also has
+more than about half of the n-grams in which Y differs from H. So X and Y meet again through those
+few n-grams, which are rare by nature, and no link is lost.
 """
 
 from __future__ import annotations
@@ -25,18 +27,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.components import components
 from postsieve.llm.store import Workspace
-from postsieve.llm.words import hashed_words, lists, map_slices, mixed, slices
-from postsieve.session import ship_package
+from postsieve.llm.words import hashed_words, lists, map_slices, mixed
 
 BAND_RATIO = 1.6
 MAX_SLICES = 48
 BITMAP_LONGS = 16
-BLOCK = 64
 # An n-gram is kept as a 52-bit hash, which leaves 12 bits for the row in a slice of a batch.
 HASH_BITS = 52
 _MASK = np.uint64(2**HASH_BITS - 1)
@@ -149,70 +149,71 @@ def _describe(rule: Rule, batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _linked(df: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs ``(a, b)`` of ``df`` whose texts ``text_a`` and ``text_b`` are similar enough."""
-    ship_package(df.sparkSession)
+def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
+    """Compare the texts of each pair exactly.
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, "text_a"):
-                (left, n_left), (right, n_right) = (ngram_sets(part.column(c), rule.words) for c in ("text_a", "text_b"))
-                pair = np.concatenate([np.repeat(np.arange(len(n)), n) for n in (n_left, n_right)]).astype(np.uint64)
-                both = np.sort((pair << np.uint64(HASH_BITS)) | np.concatenate([left, right]))
-                shared = (both[1:][both[1:] == both[:-1]] >> np.uint64(HASH_BITS)).astype(np.int64)
-                overlap = np.bincount(shared, minlength=part.num_rows)
-                yield part.select(["a", "b"]).filter(
-                    pa.array(100 * overlap >= rule.percent * (n_left + n_right - overlap))
-                )
+    For crowded pairs, ``differs`` has the n-grams in which b differs from a, those that only b has
+    first, and ``enough`` says how many of them another text must be looked up by: one that doesn't
+    link with a but links with b has one of these.
+    """
+    keys, sizes = [], []
+    for column in ("text_a", "text_b"):
+        grams, n = ngram_sets(batch.column(column), rule.words)
+        keys.append((np.repeat(np.arange(len(n), dtype=np.uint64), n) << np.uint64(HASH_BITS)) | grams)
+        sizes.append(n)
+    side = np.repeat(np.array([0, 1], np.int8), [len(k) for k in keys])
+    key = np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    key, side = key[order], side[order]
+    twice = np.zeros(len(key) + 1, bool)
+    twice[1:-1] = key[1:] == key[:-1]
+    pair = (key >> np.uint64(HASH_BITS)).astype(np.int64)
+    overlap = np.bincount(pair[twice[1:]], minlength=batch.num_rows)
+    total = sizes[0] + sizes[1]
+    linked = 100 * overlap >= rule.percent * (total - overlap)
+
+    crowded = batch.column("crowded").to_numpy(zero_copy_only=False)
+    single = np.flatnonzero(~(twice[1:] | twice[:-1]) & crowded[pair])
+    single = single[np.lexsort((-side[single], pair[single]))]
+    counts = np.bincount(pair[single], minlength=batch.num_rows)
+    scale = 100 + rule.percent
+    shared = (counts * scale - (100 - rule.percent) * (sizes[1] - sizes[0])) // (2 * scale)
+    return pa.record_batch(
+        {
+            "a": batch.column("a"),
+            "b": batch.column("b"),
+            "linked": pa.array(linked),
+            "enough": pa.array(np.clip(counts - shared, 0, counts), pa.int32()),
+            "differs": lists((key[single] & _MASK).view(np.int64), counts, pa.int64()),
+        }
+    )
 
-    return df.mapInArrow(run, "a long, b long")
 
+def _compare(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
+    """``(a, b, linked, enough, differs)`` for ``pairs`` of ``a, b, crowded``."""
+    for name in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")), name)
+    schema = "a long, b long, linked boolean, enough int, differs array<long>"
+    return map_slices(pairs, lambda batch: _compared(batch, rule), schema, "text_a")
 
-def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs ``(a, b)`` that link: first by the bitmap bound, then exactly."""
 
-    def side(df: DataFrame, name: str, columns: list[str]) -> DataFrame:
-        return df.select(F.col("doc_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs whose bitmaps and set sizes leave room for enough overlap; crowded pairs all stay."""
 
     def outside(x: str, y: str):
         return F.aggregate(
             F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda s, v: s + v
         )
 
-    sized = pairs
     for name in ("a", "b"):
-        sized = sized.join(side(sets, name, ["n_shingles", "bitmap"]), name)
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", "bitmap")]
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(name), *columns), name)
     most = F.least(
         F.col("n_shingles_a") - outside("bitmap_a", "bitmap_b"), F.col("n_shingles_b") - outside("bitmap_b", "bitmap_a")
     )
     total = F.col("n_shingles_a") + F.col("n_shingles_b")
-    likely = sized.filter((100 + rule.percent) * most >= rule.percent * total).select("a", "b")
-    for name in ("a", "b"):
-        likely = likely.join(side(texts, name, ["text"]), name)
-    return _linked(likely, rule)
-
-
-def _next_pairs(members: DataFrame, done: int) -> DataFrame:
-    """A block of pairs of different components that share a tile.
-
-    ``members`` has ``tile, doc_id, component``. Members outside their tile's largest
-    component are numbered; those numbered ``done`` + 1 to ``done`` + ``BLOCK`` meet all others.
-    """
-    groups = members.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = groups.groupBy("tile").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("n_components")
-    )
-    split = members.join(largest.filter("n_components > 1").select("tile", "main"), "tile")
-    order = Window.partitionBy("tile").orderBy("doc_id")
-    others = split.filter("component <> main").withColumn("rank", F.row_number().over(order))
-    block = others.filter(F.col("rank").between(done + 1, done + BLOCK))
-    met = block.select("tile", F.col("doc_id").alias("a"), F.col("component").alias("own"))
-    return (
-        met.join(split.select("tile", F.col("doc_id").alias("b"), "component"), "tile")
-        .filter("own <> component")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    likely = F.col("crowded") | ((100 + rule.percent) * most >= rule.percent * total)
+    return pairs.filter(likely).select("a", "b", "crowded").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -234,20 +235,27 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     distinct = filled.join(equal.select("doc_id", "content"), ["doc_id", "content"], "left_anti")
 
     entries = distinct.select(F.explode("tiles").alias("tile"), "doc_id")
-    heads = entries.groupBy("tile").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
-    tiles = work.keep(entries.join(heads.filter("head < last").select("tile", "head"), "tile"))
+    crowds = entries.groupBy("tile").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    tiles = work.keep(entries.join(crowds.filter("first < last").select("tile", "n"), "tile"))
     texts = work.keep(docs.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi"))
 
-    pairs = tiles.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = work.keep(_verified(pairs, sets, texts, rule))
-    found = components(links, work)
-    members = tiles.select("tile", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = work.keep(members.withColumn("component", F.coalesce("component", "doc_id")))
-    done = 0
-    while not (block := work.keep(_next_pairs(members, done))).isEmpty():
-        links = links.union(work.keep(_verified(block, sets, texts, rule)))
-        done += BLOCK
+    company = tiles.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    heads = tiles.join(company, "doc_id").groupBy("tile").agg(
+        F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("head")
+    )
+    pairs = tiles.join(heads.select("tile", (-F.col("head.id")).alias("a")), "tile").filter("a <> doc_id")
+    pairs = pairs.groupBy("a", F.col("doc_id").alias("b")).agg((F.max("n") > 2).alias("crowded"))
+    with_head = work.keep(_compare(_possible(pairs, sets, rule), texts, rule))
+
+    strays = with_head.filter("NOT linked").select("a", F.col("b").alias("stray"), F.explode("differs").alias("gram"))
+    others = with_head.select("a", F.col("b").alias("other"), F.explode(F.slice("differs", 1, F.col("enough"))).alias("gram"))
+    met = strays.join(others, ["a", "gram"]).filter("stray <> other")
+    met = met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b")).distinct()
+    among = _compare(_possible(met.withColumn("crowded", F.lit(False)), sets, rule), texts, rule)
 
+    links = with_head.filter("linked").select("a", "b").union(among.filter("linked").select("a", "b"))
     found = components(links.union(equal.select("first", "doc_id")), work)
     return (
         sets.select("doc_id", "n_shingles")

@@ -110,13 +110,15 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
         at = end
 
 
-def map_slices(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``step`` to bounded slices of ``df``, which has a column ``text``."""
+def map_slices(
+    df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
+) -> DataFrame:
+    """Apply ``step`` to slices of ``df`` in which column ``text`` has a bounded size."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, text):
                 yield step(part)
 
     return df.mapInArrow(run, schema)

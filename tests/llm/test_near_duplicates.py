@@ -74,6 +74,25 @@ def test_a_chain_of_links_in_one_crowded_tile_is_followed(spark):
     assert classes(documents(spark, texts), rule) == brute_force(list(enumerate(texts)), rule)
 
 
+def test_copies_of_one_text_with_few_and_many_edits(spark):
+    """A crowd in which some members link with the closest copy, some only with each other, some with none."""
+    rng = random.Random(8)
+    base, texts = prose(rng, 200, 5000).split(), []
+    for i in range(250):
+        copy = list(base)
+        for _ in range(rng.randrange(12)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], [f"e{rng.randrange(99)}"], [f"e{rng.randrange(99)}", copy[at]]])
+        texts.append(" ".join(copy))
+        if i % 5 == 0:
+            copy[rng.randrange(len(copy))] = "sibling"
+            texts.append(" ".join(copy))
+    for rule in (Rule(words=4, percent=85), Rule(words=3, percent=90)):
+        expected = brute_force(list(enumerate(texts)), rule)
+        assert len({c for _, c in expected.values()}) > 20
+        assert classes(documents(spark, texts), rule) == expected
+
+
 def test_empty_table_and_odd_keys(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (7, "A b c"), (7, "other words here")]

@@ -174,7 +174,7 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
 
     crowded = batch.column("crowded").to_numpy(zero_copy_only=False)
     single = np.flatnonzero(~(twice[1:] | twice[:-1]) & crowded[pair])
-    single = single[np.lexsort((-side[single], pair[single]))]
+    single = single[np.lexsort((-side[single], pair[single]))]  # then by hash, as before
     counts = np.bincount(pair[single], minlength=batch.num_rows)
     scale = 100 + rule.percent
     shared = (counts * scale - (100 - rule.percent) * (sizes[1] - sizes[0])) // (2 * scale)
@@ -183,6 +183,7 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
             "a": batch.column("a"),
             "b": batch.column("b"),
             "linked": pa.array(linked),
+            "size": pa.array(sizes[1], pa.int64()),
             "enough": pa.array(np.clip(counts - shared, 0, counts), pa.int32()),
             "differs": lists((key[single] & _MASK).view(np.int64), counts, pa.int64()),
         }
@@ -190,10 +191,10 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
-    """``(a, b, linked, enough, differs)`` for ``pairs`` of ``a, b, crowded``."""
+    """``(a, b, linked, size, enough, differs)`` for ``pairs`` of ``a, b, crowded``."""
     for name in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")), name)
-    schema = "a long, b long, linked boolean, enough int, differs array<long>"
+    schema = "a long, b long, linked boolean, size long, enough int, differs array<long>"
     return map_slices(pairs, lambda batch: _compared(batch, rule), schema, "text_a")
 
 
@@ -249,9 +250,18 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     pairs = pairs.groupBy("a", F.col("doc_id").alias("b")).agg((F.max("n") > 2).alias("crowded"))
     with_head = work.keep(_compare(_possible(pairs, sets, rule), texts, rule))
 
-    strays = with_head.filter("NOT linked").select("a", F.col("b").alias("stray"), F.explode("differs").alias("gram"))
-    others = with_head.select("a", F.col("b").alias("other"), F.explode(F.slice("differs", 1, F.col("enough"))).alias("gram"))
-    met = strays.join(others, ["a", "gram"]).filter("stray <> other")
+    def lookup(rows: DataFrame, name: str, grams) -> DataFrame:
+        columns = [F.col("b").alias(name), F.size("differs").alias(f"d_{name}"), F.col("size").alias(f"n_{name}")]
+        return rows.select("a", *columns, F.posexplode(grams).alias(f"at_{name}", "gram"))
+
+    strays = lookup(with_head.filter("NOT linked"), "stray", F.col("differs"))
+    others = lookup(with_head, "other", F.slice("differs", 1, F.col("enough")))
+    # To link, two texts must share so many of these n-grams that the first one that they share
+    # stands early in both lists.
+    scale = 100 + rule.percent
+    needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (n_stray + n_other)")
+    early = F.expr("2 * least(d_stray - at_stray, d_other - at_other)") * scale
+    met = strays.join(others, ["a", "gram"]).filter((F.col("stray") != F.col("other")) & (needed <= early))
     met = met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b")).distinct()
     among = _compare(_possible(met.withColumn("crowded", F.lit(False)), sets, rule), texts, rule)
 

@@ -252,7 +252,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     def lookup(rows: DataFrame, name: str, grams) -> DataFrame:
         columns = [F.col("b").alias(name), F.size("differs").alias(f"d_{name}"), F.col("size").alias(f"n_{name}")]
-        return rows.select("a", *columns, F.posexplode(grams).alias(f"at_{name}", "gram"))
+        return rows.select("a", *columns, F.col("linked").alias(f"linked_{name}"), F.posexplode(grams).alias(f"at_{name}", "gram"))
 
     strays = lookup(with_head.filter("NOT linked"), "stray", F.col("differs"))
     others = lookup(with_head, "other", F.slice("differs", 1, F.col("enough")))
@@ -261,7 +261,8 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     scale = 100 + rule.percent
     needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (n_stray + n_other)")
     early = F.expr("2 * least(d_stray - at_stray, d_other - at_other)") * scale
-    met = strays.join(others, ["a", "gram"]).filter((F.col("stray") != F.col("other")) & (needed <= early))
+    once = F.expr("stray <> other AND (linked_other OR stray < other)")
+    met = strays.join(others, ["a", "gram"]).filter(once & (needed <= early))
     met = met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b")).distinct()
     among = _compare(_possible(met.withColumn("crowded", F.lit(False)), sets, rule), texts, rule)
 

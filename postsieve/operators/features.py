@@ -24,22 +24,30 @@ def corpus_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def count_in_row(terms: Column) -> Column:
-    """``array<struct<term, tf>>``: each distinct element of ``terms`` with its count.
+def count_in_row(lists: DataFrame, terms: Column) -> DataFrame:
+    """``(doc_id, term, tf)``: each distinct element of array ``terms`` with its count.
 
-    All tokens of a post are in one row, so counting them there needs no
-    shuffle; only the non-zero cells leave the row.
+    All tokens of a post are in one row, so counting them there needs no shuffle. The
+    list is sorted once and cut where its value changes, so long posts cost no more per token.
     """
-    distinct = F.array_distinct(terms)
-    return F.transform(
-        distinct, lambda x: F.struct(x.alias("term"), F.size(F.filter(terms, lambda y: y == x)).cast("bigint").alias("tf"))
+    ordered = lists.select("doc_id", F.array_sort(terms).alias("_terms")).filter(F.size("_terms") > 0)
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size("_terms") - 1), lambda i: (i == 0) | (F.get("_terms", i) != F.get("_terms", i - 1))
+    )
+    cut = ordered.withColumn("_starts", starts)
+    counted = F.transform(
+        "_starts",
+        lambda s, i: F.struct(
+            F.get("_terms", s).alias("term"),
+            (F.coalesce(F.get("_starts", i + 1), F.size("_terms")) - s).cast("bigint").alias("tf"),
+        ),
     )
+    return cut.select("doc_id", F.explode(counted).alias("c")).select("doc_id", "c.term", "c.tf")
 
 
 def term_counts(tokens: DataFrame, min_chars: int = MIN_TERM_CHARS) -> DataFrame:
     """``(doc_id, term, tf)`` for tokens of at least ``min_chars`` code points."""
-    terms = F.filter("tokens", lambda t: F.char_length(t) >= min_chars)
-    return tokens.select("doc_id", F.explode(count_in_row(terms)).alias("c")).select("doc_id", "c.term", "c.tf")
+    return count_in_row(tokens, F.filter("tokens", lambda t: F.char_length(t) >= min_chars))
 
 
 def ascii_only(dtm: DataFrame) -> DataFrame:
@@ -115,9 +123,7 @@ def word_trigrams(tokens: DataFrame) -> DataFrame:
 
 def trigram_counts(tokens: DataFrame) -> DataFrame:
     """``(doc_id, term, tf)`` for word trigrams, counted inside each post's row."""
-    return tokens.select("doc_id", F.explode(count_in_row(trigram_list(F.col("tokens")))).alias("c")).select(
-        "doc_id", "c.term", "c.tf"
-    )
+    return count_in_row(tokens, trigram_list(F.col("tokens")))
 
 
 def term_class_frequency(dtm: DataFrame, labels: DataFrame) -> DataFrame:

@@ -23,10 +23,9 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +36,20 @@ SVM_COST = 3.0
 FOREST_TREES = 200
 MAX_DEPTH = 30
 TREE_MIN_ROWS = 5
-# The discriminant's eigen-problem is p x p on the driver, so it uses at most
-# this many features: the terms held by most training posts.
-SLDA_MAX_FEATURES = 2000
+# The discriminant is fitted on the driver to at most this many training posts,
+# chosen by a hash of their ids, with every term that they hold.
+SLDA_MAX_ROWS = 4000
+SLDA_COLUMN_BLOCK = 2000
+# Added to the within-class scatter, relative to its mean variance: where a
+# direction separates the classes perfectly, the scatter alone can't be inverted.
+SLDA_RIDGE = 1e-6
 MLLIB_MODELS = ("svm", "random_forest", "tree", "slda", "maxent")
 TREE_MODELS = ("random_forest", "tree")
 ROWS_PER_TRAINING_PARTITION = 200_000
 # Tree learners spread even small training sets over the cores, but no
 # partition gets fewer rows than this, so per-task overhead stays small.
 MIN_ROWS_PER_TRAINING_PARTITION = 500
+MAX_SMALL_SET_PARTITIONS = 8
 # Tree learners group this much node statistics per pass over the data; more
 # memory means fewer passes for deep trees and large forests.
 TREE_NODE_MEMORY_MB = 2048
@@ -106,9 +110,9 @@ def fit_mllib(name: str, train: DataFrame):
     n = rows.count()
     parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
     if name in TREE_MODELS:
-        # Tree learners do much work per pass, so even small sets use every core.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        parts = max(parts, min(cores, n // MIN_ROWS_PER_TRAINING_PARTITION))
+        # Tree learners do much work per pass, so even small sets are spread.
+        # The layout depends on the row count alone: MLlib seeds its bootstrap per partition.
+        parts = max(parts, min(MAX_SMALL_SET_PARTITIONS, n // MIN_ROWS_PER_TRAINING_PARTITION))
     cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return build_learner(name, n).fit(cached)
@@ -135,52 +139,61 @@ class StabilisedLDA:
         self.n_features = n_features
 
     @classmethod
-    def fit(cls, train: DataFrame, vocab: list[str], max_features: int = SLDA_MAX_FEATURES) -> "StabilisedLDA":
+    def fit(cls, train: DataFrame, vocab: list[str], max_rows: int = SLDA_MAX_ROWS) -> "StabilisedLDA":
+        """Fit to ``(doc_id, features, label)`` rows.
+
+        The components come from the rows x rows matrix of inner products, which has the same
+        eigenvalues as the terms x terms correlations, so the vocabulary may be large.
+        """
         spark = train.sparkSession
-        rows = train.withColumn("label", F.col("label").cast("int"))
-        overall = rows.select(
-            Summarizer.metrics("mean", "variance", "count", "numNonZeros").summary(F.col("features")).alias("s")
-        ).first()["s"]
-        mean = overall["mean"].toArray()
-        var = overall["variance"].toArray()
-        nnz = overall["numNonZeros"].toArray()
-        n = int(overall["count"])
-        # Non-constant features, the most widespread first, at most max_features.
-        candidates = [i for i in np.argsort(-nnz, kind="stable") if var[i] > 0][:max_features]
-        keep = sorted(int(i) for i in candidates)
-        if not keep or n < 3:
+        chosen = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("features", "label").collect()
+        labels = np.array([int(r["label"]) for r in chosen])
+        n, p = len(chosen), len(vocab)
+        sparse = [(r["features"].indices, r["features"].values) for r in chosen]
+        owner = np.repeat(np.arange(n), [len(i) for i, _ in sparse])
+        column = np.concatenate([i for i, _ in sparse]) if n else np.zeros(0, int)
+        value = np.concatenate([v for _, v in sparse]) if n else np.zeros(0)
+        mean = np.bincount(column, value, p) / max(n, 1)
+        deviation = np.bincount(column, (value - mean[column]) ** 2, p) + (n - np.bincount(column, minlength=p)) * mean**2
+        keep = np.flatnonzero(deviation > 1e-12)
+        if not len(keep) or n < 3:
             empty = spark.createDataFrame([], "term string, u_0 double, u_1 double")
             return cls(empty, {0: 0.0, 1: -1.0}, 0, 0)
-        sliced = VectorSlicer(inputCol="features", outputCol="x", indices=keep).transform(rows).select("x", "label")
-        corr = Correlation.corr(sliced, "x").first()[0].toArray()
-        corr = np.nan_to_num(corr)
-        eigval, eigvec = np.linalg.eigh(corr)
+        mu, sd = mean[keep], np.sqrt(deviation[keep] / (n - 1))
+        place = np.full(p, -1)
+        place[keep] = np.arange(len(keep))
+        at = place[column]
+
+        def standardised(first: int) -> np.ndarray:
+            last = min(first + SLDA_COLUMN_BLOCK, len(keep))
+            block = np.zeros((n, last - first))
+            inside = (at >= first) & (at < last)
+            block[owner[inside], at[inside] - first] = value[inside]
+            return (block - mu[first:last]) / sd[first:last]
+
+        blocks = range(0, len(keep), SLDA_COLUMN_BLOCK)
+        gram = sum(z @ z.T for z in map(standardised, blocks)) / (n - 1)
+        eigval, eigvec = np.linalg.eigh(gram)
         order = np.argsort(-eigval)
-        eigval, eigvec = eigval[order], eigvec[:, order]
-        k = max(1, int(np.sum(eigval > 1.0)))
-        lam, P = eigval[:k], eigvec[:, :k]
-
-        per_class = {
-            int(r["label"]): (r["m"].toArray(), int(r["c"]))
-            for r in sliced.groupBy("label")
-            .agg(Summarizer.mean(F.col("x")).alias("m"), F.count(F.lit(1)).alias("c"))
-            .collect()
-        }
-        mu, sd = mean[keep], np.sqrt(var[keep])
-        proj = {c: P.T @ ((m - mu) / sd) for c, (m, _) in per_class.items()}
+        k = max(1, int(np.sum(eigval > 1.0 + 1e-9)))
+        lam, rows = eigval[order[:k]], eigvec[:, order[:k]]
+        P = np.vstack([standardised(first).T @ rows for first in blocks]) / np.sqrt((n - 1) * lam)
+
+        scores = rows * np.sqrt((n - 1) * lam)
+        counts = {int(c): int(m) for c, m in zip(*np.unique(labels, return_counts=True))}
+        proj = {c: scores[labels == c].mean(axis=0) for c in counts}
         total = (n - 1) * np.diag(lam)
-        between = sum(cnt * np.outer(proj[c], proj[c]) for c, (_, cnt) in per_class.items())
-        dof = max(n - len(per_class), 1)
-        within = (total - between) / dof
-        within_inv = np.linalg.pinv(within)
+        between = sum(cnt * np.outer(proj[c], proj[c]) for c, cnt in counts.items())
+        within = (total - between) / max(n - len(counts), 1) + SLDA_RIDGE * lam.mean() * np.eye(k)
+        within_inv = np.linalg.inv(within)
         coef, intercepts = {}, {}
         for c in (0, 1):
-            if c not in per_class:
+            if c not in counts:
                 coef[c] = np.zeros(len(keep))
                 intercepts[c] = -math.inf
                 continue
             a = within_inv @ proj[c]
-            b = -0.5 * float(proj[c] @ a) + math.log(per_class[c][1] / n)
+            b = -0.5 * float(proj[c] @ a) + math.log(counts[c] / n)
             w = P @ a
             u = w / sd
             coef[c] = u

@@ -70,11 +70,11 @@ def exact_quantiles(values: DataFrame, n: int, probs=QUARTILES) -> list[float |
         return [None for _ in probs]
     needed = sorted({r for p in probs for r in (math.floor(1 + (n - 1) * p), math.ceil(1 + (n - 1) * p))})
     counts = values.filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    n_buckets = default_buckets(values.sparkSession)
+    n_buckets = max(2, default_buckets(values.sparkSession))
     bounds = counts.agg(
         F.percentile_approx("v", [i / n_buckets for i in range(1, n_buckets)], 10000).alias("q")
     ).first()["q"] or []
-    splits = sorted({float(b) for b in bounds})
+    splits = sorted({float(b) for b in bounds}) or [0.0]
     bucketizer = Bucketizer(
         splits=[float("-inf"), *splits, float("inf")], inputCol="_vd", outputCol="_b", handleInvalid="keep"
     )

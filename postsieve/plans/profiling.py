@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postsieve.functions.text import char_length
 from postsieve.operators import profile, quality, sketches
 from postsieve.plans.corpus import Corpus
-from postsieve.sources.tables import SCHEMAS, read_table
+from postsieve.sources.tables import SCHEMAS, table_path
 
 CATEGORY_COLUMNS = {
     "labeled_posts": ["source", "relevant", "user_id", "time_zone", "place"],
@@ -20,7 +20,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns with types, row and column counts and nulls of each input table."""
     out = None
     for name in SCHEMAS:
-        shape = profile.table_shape(name, read_table(spark, data_dir, name))
+        shape = profile.table_shape(name, spark.read.parquet(table_path(data_dir, name)))
         out = shape if out is None else out.unionByName(shape)
     return out
 

@@ -51,8 +51,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four input tables from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the four input tables from ``data_dir`` with its declared schema.
+
+    A declared column that the files lack, or hold with another type, is an error.
+    """
+    path = table_path(data_dir, name)
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name] if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} has no such columns: {', '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -44,6 +44,21 @@ def test_mllib_learners_separate(spark, separable, name):
             assert pred.filter((F.col("confidence") < 0.5) | (F.col("confidence") > 1)).count() == 0
 
 
+@pytest.mark.parametrize("n_noise", [0, 2500])
+def test_stabilised_lda_uses_every_term(spark, n_noise):
+    """One term separates the classes; thousands of others are in one post each."""
+    noise = [f"noise{i}" for i in range(n_noise)]
+    rows = [(i, i % 3 // 2, ["marker"] * (i % 3 == 2) + noise[i * 40 : i * 40 + 40]) for i in range(60)]
+    vocab = ["marker", *noise]
+    train = models.vectorize(spark.createDataFrame(rows, "doc_id bigint, label int, terms array<string>"), vocab)
+    lda = models.StabilisedLDA.fit(train, vocab)
+    cells = spark.createDataFrame([(i, t, 1.0) for i, _, terms in rows for t in terms], "doc_id long, term string, tf double")
+    got = {r.doc_id: r.predicted for r in lda.predict(cells, train.select("doc_id")).collect()}
+    assert lda.n_features == 1 + min(n_noise, 2400)
+    if not n_noise:
+        assert got == {i: label for i, label, _ in rows}
+
+
 def test_stabilised_lda_separates(spark, separable):
     train, _, vocab, test_terms = separable
     lda = models.StabilisedLDA.fit(train, vocab)

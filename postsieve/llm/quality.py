@@ -23,6 +23,11 @@ from postsieve.llm.words import hashed_words, lists, map_slices, mixed, text_byt
 BUCKETS = 2**20
 SAMPLE = 12_000
 SHAPE_WEIGHT = 8.0
+LEAST_TEXTS = 12  # features of fewer sampled texts would only be learnt by heart
+
+# For the words as such, ASCII symbols separate like spaces: "word," is "word".
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 0x20
 
 # Kinds of characters as bits: lower case, upper case, digits, other letters; each ASCII
 # symbol sets one of the remaining four.
@@ -31,18 +36,25 @@ _KIND[:128] = [1 << 4 + c % 4 for c in range(128)]
 _KIND[ord("a") : ord("z") + 1], _KIND[ord("A") : ord("Z") + 1], _KIND[ord("0") : ord("9") + 1] = 1, 2, 4
 
 
+def _distinct_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Row and bucket, as one number, of each distinct word of each text."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64).tobytes()), pa.py_buffer(_PLAIN[data].tobytes())]
+    words = hashed_words(pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers), lower=True)
+    return np.unique(words.owners() * BUCKETS + (words.hashes % np.uint64(BUCKETS)).astype(np.int64))
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, bucket and value of every feature, by row."""
     words = hashed_words(texts, lower=True)
-    owner, n = words.owners(), max(len(words.bounds) - 1, 1)
+    owner = words.owners()
     if not len(owner):
         return owner, np.zeros(0, np.int64), np.zeros(0, np.float32)
-    data, _ = text_bytes(texts)
+    data, bounds = text_bytes(texts)
     kinds = np.bitwise_or.reduceat(_KIND[data], words.starts).astype(np.uint64)
     length = np.minimum(np.log2(words.ends - words.starts + 1), 7).astype(np.uint64)
     repeats = np.zeros(len(owner), np.uint64)
     repeats[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
-    present = np.unique(owner * BUCKETS + (words.hashes % np.uint64(BUCKETS)).astype(np.int64))
+    present = _distinct_words(data, bounds)
     keys, values = [present], [np.ones(len(present), np.float32)]
     for family, shape in enumerate((kinds, length, repeats)):
         bucket = (mixed(shape + np.uint64(1000 * (family + 1))) % np.uint64(BUCKETS)).astype(np.int64)
@@ -69,7 +81,9 @@ class GradeModel:
         return _tails(np.bincount(row, self.weights[bucket] * value, len(texts)), self.thresholds)
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: int = 12, rate: float = 0.1) -> GradeModel:
+def fit(
+    rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: int = 25, rate: float = 0.1, decay: float = 3e-3
+) -> GradeModel:
     """Fit by adaptive gradient steps over small batches in a fixed order.
 
     ``rows`` has the buckets and values of each text, ``grades`` its grade from 0. Thresholds are
@@ -79,6 +93,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: i
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6)
     thresholds, moved = np.linspace(-1, 1, max(levels, 1)), np.full(max(levels, 1), 1e-6)
     rng, step = np.random.default_rng(7), 64
+    texts = np.bincount(np.concatenate([b for b, _ in rows]), minlength=BUCKETS) if rows else seen
+    least = min(LEAST_TEXTS, 1 + len(rows) // 200)  # small samples have few texts of anything
+    rows = [(b[texts[b] >= least], v[texts[b] >= least]) for b, v in rows]
     for _ in range(epochs if len(rows) else 0):
         order = rng.permutation(len(rows))
         for at in range(0, len(order), step):
@@ -94,7 +111,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: i
             # d log(high - low) / d score, as both are sigmoids of the score.
             slope = 1 - high - low
             touched, place = np.unique(bucket, return_inverse=True)
-            gradient = np.bincount(place, slope[row] * value) / len(chosen) - 1e-5 * weights[touched]
+            gradient = np.bincount(place, slope[row] * value) / len(chosen) - decay * weights[touched]
             seen[touched] += gradient**2
             weights[touched] += rate * gradient / np.sqrt(seen[touched])
             density, mass = above * (1 - above), np.maximum(high - low, 1e-9)

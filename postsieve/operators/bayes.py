@@ -111,10 +111,43 @@ def wide_terms(stats: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     return _wide(stats)
 
 
-def _sized_join(cells: DataFrame, per_term: DataFrame, n_terms: int | None = None) -> DataFrame:
+def _sized_join(cells: DataFrame, per_term: DataFrame, n_terms: int | None = None, how: str = "inner") -> DataFrame:
     n_terms = per_term.count() if n_terms is None else n_terms
     side = F.broadcast(per_term) if n_terms <= MAX_BROADCAST_TERMS else per_term
-    return cells.join(side, "term")
+    return cells.join(side, "term", how)
+
+
+def _summed_corrections(cells: DataFrame, value: str) -> DataFrame:
+    """``(doc_id, d_0, d_1)``: the sums of g(x) - g(0) over each post's cells."""
+    x = F.col(value).cast("double")
+    return cells.groupBy("doc_id").agg(
+        *[
+            F.sum(log_density(x, F.col(f"mean_{c}"), F.col(f"sd_{c}")) - F.col(f"g0_{c}")).alias(f"d_{c}")
+            for c in CLASSES
+        ]
+    )
+
+
+def _with_constants(sums: DataFrame, consts: dict[int, float]) -> DataFrame:
+    return sums.select(
+        "doc_id",
+        *[
+            (F.lit(consts[c]) + F.coalesce(F.col(f"d_{c}"), F.lit(0.0))).alias(f"score_{c}")
+            if c in consts
+            else F.lit(None).cast("double").alias(f"score_{c}")
+            for c in CLASSES
+        ],
+    )
+
+
+def scores_of_all(stats: DataFrame, cells: DataFrame, value: str = "tf") -> DataFrame:
+    """``(doc_id, score_0, score_1)`` for every post in ``cells``, in one pass over them.
+
+    A post without terms must have a cell with a null term. ``doc_id`` may be a struct that
+    carries further columns of the post.
+    """
+    per_term, consts = _wide(stats)
+    return _with_constants(_summed_corrections(_sized_join(cells, per_term, how="left"), value), consts)
 
 
 def scores(stats: DataFrame, weights: DataFrame, docs: DataFrame, value: str = "tf") -> DataFrame:
@@ -136,25 +169,8 @@ def scores_from_terms(
 ) -> DataFrame:
     """Scores from per-term ``mean_c, sd_c, g0_c`` columns and the class constants."""
     cells = weights.join(docs.select("doc_id"), "doc_id", "left_semi")
-    x = F.col(value).cast("double")
-    deltas = _sized_join(cells, per_term, n_terms).select(
-        "doc_id",
-        *[
-            (log_density(x, F.col(f"mean_{c}"), F.col(f"sd_{c}")) - F.col(f"g0_{c}")).alias(f"d_{c}")
-            for c in CLASSES
-        ],
-    )
-    sums = deltas.groupBy("doc_id").agg(*[F.sum(f"d_{c}").alias(f"d_{c}") for c in CLASSES])
-    out = docs.select("doc_id").join(sums, "doc_id", "left")
-    return out.select(
-        "doc_id",
-        *[
-            (F.lit(consts[c]) + F.coalesce(F.col(f"d_{c}"), F.lit(0.0))).alias(f"score_{c}")
-            if c in consts
-            else F.lit(None).cast("double").alias(f"score_{c}")
-            for c in CLASSES
-        ],
-    )
+    sums = _summed_corrections(_sized_join(cells, per_term, n_terms), value)
+    return _with_constants(docs.select("doc_id").join(sums, "doc_id", "left"), consts)
 
 
 def wide_sums(weights: DataFrame, labels: DataFrame, value: str = "tf") -> DataFrame:

@@ -24,17 +24,20 @@ def corpus_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def count_in_row(lists: DataFrame, terms: Column) -> DataFrame:
+def count_in_row(lists: DataFrame, terms: Column, keep_empty: bool = False) -> DataFrame:
     """``(doc_id, term, tf)``: each distinct element of array ``terms`` with its count.
 
     All tokens of a post are in one row, so counting them there needs no shuffle. The
     list is sorted once and cut where its value changes, so long posts cost no more per token.
+    With ``keep_empty``, a post without terms has one row with a null term.
     """
-    ordered = lists.select("doc_id", F.array_sort(terms).alias("_terms")).filter(F.size("_terms") > 0)
+    ordered = lists.select("doc_id", F.array_sort(terms).alias("_terms"))
+    if not keep_empty:
+        ordered = ordered.filter(F.size("_terms") > 0)
     starts = F.filter(
         F.sequence(F.lit(0), F.size("_terms") - 1), lambda i: (i == 0) | (F.get("_terms", i) != F.get("_terms", i - 1))
     )
-    cut = ordered.withColumn("_starts", starts)
+    cut = ordered.withColumn("_starts", F.when(F.size("_terms") > 0, starts))
     counted = F.transform(
         "_starts",
         lambda s, i: F.struct(
@@ -42,12 +45,13 @@ def count_in_row(lists: DataFrame, terms: Column) -> DataFrame:
             (F.coalesce(F.get("_starts", i + 1), F.size("_terms")) - s).cast("bigint").alias("tf"),
         ),
     )
-    return cut.select("doc_id", F.explode(counted).alias("c")).select("doc_id", "c.term", "c.tf")
+    explode = F.explode_outer if keep_empty else F.explode
+    return cut.select("doc_id", explode(counted).alias("c")).select("doc_id", "c.term", "c.tf")
 
 
-def term_counts(tokens: DataFrame, min_chars: int = MIN_TERM_CHARS) -> DataFrame:
+def term_counts(tokens: DataFrame, min_chars: int = MIN_TERM_CHARS, keep_empty: bool = False) -> DataFrame:
     """``(doc_id, term, tf)`` for tokens of at least ``min_chars`` code points."""
-    return count_in_row(tokens, F.filter("tokens", lambda t: F.char_length(t) >= min_chars))
+    return count_in_row(tokens, F.filter("tokens", lambda t: F.char_length(t) >= min_chars), keep_empty)
 
 
 def ascii_only(dtm: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.operators import bayes, metrics, sampling
+from postsieve.operators import bayes, cleaning, features, metrics, sampling
 from postsieve.plans.corpus import Corpus
 from postsieve.session import join_path, run_dir
 
@@ -51,21 +51,21 @@ def label_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pool_predictions(corpus: Corpus, stats: DataFrame | None = None) -> DataFrame:
-    """``(doc_id, line_no, predicted, confidence)`` for every pool post."""
+    """``(doc_id, line_no, source, predicted, confidence)`` for every pool post.
+
+    Each post's columns travel with its terms, so the pool is numbered once and never joined with itself.
+    """
     stats = stats if stats is not None else fitted_statistics(corpus)
-    scored = bayes.scores(stats, corpus.pool_dtm, corpus.pool.select("doc_id"))
-    return (
-        bayes.label_with_confidence(scored)
-        .join(corpus.pool.select("doc_id", "line_no"), "doc_id")
-        .select("doc_id", "line_no", "predicted", "confidence")
-    )
+    posts = corpus.pool.select(F.struct("doc_id", "line_no", "source").alias("doc_id"), "text")
+    cells = features.term_counts(cleaning.clean_tokens(posts, corpus.stop), keep_empty=True)
+    return bayes.label_with_confidence(bayes.scores_of_all(stats, cells)).select("doc_id.*", "predicted", "confidence")
 
 
 def label_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every pool post with the naive Bayes model and write the labelled pool."""
     corpus = Corpus(spark, data_dir)
     out = join_path(run_dir(spark, "label_pool"), "labeled_pool")
-    pool_predictions(corpus).write.mode("overwrite").parquet(out)
+    pool_predictions(corpus).drop("source").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -78,7 +78,7 @@ def pool_source_profile(spark: SparkSession, data_dir: str, threshold: float = C
     client that writes a large share of the pool is not gathered in one task.
     """
     corpus = Corpus(spark, data_dir)
-    preds = pool_predictions(corpus).join(corpus.pool.select("doc_id", "source"), "doc_id")
+    preds = pool_predictions(corpus)
     is_pos = F.col("predicted") == 1
     profile = preds.groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_pool"),
@@ -110,11 +110,14 @@ def nb_incremental_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     stats = fitted_statistics(corpus)
     batch = sampling.assign_batches(corpus.pool.select("doc_id")).filter(F.col("batch") == 1)
-    preds = bayes.label_with_confidence(bayes.scores(stats, corpus.pool_dtm, batch))
+    # A batch has a fixed number of posts, so its ids can be sent to every task; only its posts are cleaned.
+    posts = corpus.pool.join(F.broadcast(batch.select("doc_id")), "doc_id", "left_semi")
+    cells = features.term_counts(cleaning.clean_tokens(posts, corpus.stop), keep_empty=True).persist()
+    preds = bayes.label_with_confidence(bayes.scores_of_all(stats, cells))
     accepted = preds.filter(F.col("confidence") >= CONFIDENCE_THRESHOLD).select(
         "doc_id", F.col("predicted").alias("label")
     )
-    accepted_cells = corpus.pool_dtm.join(accepted.select("doc_id"), "doc_id", "left_semi")
+    accepted_cells = cells.filter("term IS NOT NULL").join(accepted.select("doc_id"), "doc_id", "left_semi")
     state = bayes.RunningSums.of(corpus.labeled_dtm, corpus.balanced).add(accepted_cells, accepted)
     train_terms = corpus.labeled_dtm.join(corpus.balanced.select("doc_id"), "doc_id", "left_semi").select("term")
     vocab = train_terms.unionByName(accepted_cells.select("term")).distinct()

@@ -82,20 +82,12 @@ class Corpus:
     def labeled_trigram_dtm(self) -> DataFrame:
         return features.trigram_counts(self.labeled_tokens)
 
-    @cached_property
-    def pool_tokens(self) -> DataFrame:
-        return cleaning.clean_tokens(self.pool, self.stop, "supervised")
-
     @cached_property
     def pool_line_tokens(self) -> DataFrame:
         """Pool token lists keyed by line_no, for jobs that need no post ids."""
         docs = self.raw_pool.select(F.col("line_no").alias("doc_id"), "text")
         return cleaning.clean_tokens(docs, self.stop, "supervised")
 
-    @cached_property
-    def pool_dtm(self) -> DataFrame:
-        return features.term_counts(self.pool_tokens)
-
     # Splits ---------------------------------------------------------------
     @cached_property
     def split(self) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsieve.operators import bayes
+from postsieve.operators import bayes, features
 
 TRAIN = {1: (0, 1), 2: (2, 3), 3: (1, 0), 4: (3, 0)}
 TRAIN_LABELS = [(1, 0), (2, 0), (3, 1), (4, 1)]
@@ -133,3 +133,23 @@ def test_wide_sums_state_gives_same_statistics(spark):
         k = (r["label"], r["term"])
         assert r["mean"] == pytest.approx(long[k]["mean"]) and r["sd"] == pytest.approx(long[k]["sd"])
     assert F is not None
+
+
+def test_pool_posts_are_scored_in_one_pass_with_their_columns(spark):
+    """Posts without terms or with unknown terms only get a score too."""
+    rows = [(1, "a", ["good", "good", "rare"]), (2, None, []), (3, "b", ["unknown"]), (4, "b", ["poor", "good"])]
+    posts = spark.createDataFrame(rows, "doc_id long, source string, tokens array<string>")
+    train = spark.createDataFrame(
+        [(11, "good", 2), (12, "good", 1), (12, "poor", 1), (13, "poor", 3), (14, "rare", 1)],
+        "doc_id long, term string, tf long",
+    )
+    labels = spark.createDataFrame([(11, 1), (12, 1), (13, 0), (14, 0)], "doc_id long, label int")
+    stats = bayes.fit(train, labels)
+    carried = posts.select(F.struct("doc_id", "source").alias("doc_id"), "tokens")
+    got = bayes.scores_of_all(stats, features.term_counts(carried, keep_empty=True)).select("doc_id.*", "score_0", "score_1")
+    want = bayes.scores(stats, features.term_counts(posts), posts).join(posts.select("doc_id", "source"), "doc_id")
+    want = {r["doc_id"]: r for r in want.collect()}
+    assert {r["doc_id"] for r in got.collect()} == {1, 2, 3, 4}
+    for r in got.collect():
+        w = want[r["doc_id"]]
+        assert (r["source"], r["score_0"], r["score_1"]) == (w["source"], pytest.approx(w["score_0"]), pytest.approx(w["score_1"]))

@@ -18,7 +18,8 @@ A tile of many near copies isn't compared pair by pair. All members are compared
 head, the document that shares most tiles. Two members that both link with the head are connected.
 If a member X doesn't link with the head H, then another member Y can link with X only if X also has
 more than about half of the n-grams in which Y differs from H. So X and Y meet again through those
-few n-grams, which are rare by nature, and no link is lost.
+few n-grams, which are rare by nature, and no link is lost. Small bitmaps of what sets X and Y apart
+from H bound their overlap once more as they meet.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsieve.llm.components import components
@@ -37,6 +38,7 @@ from postsieve.llm.words import hashed_words, lists, map_slices, mixed
 BAND_RATIO = 1.6
 MAX_SLICES = 48
 BITMAP_LONGS = 16
+OUTLINE_LONGS = 4
 # An n-gram is kept as a 52-bit hash, which leaves 12 bits for the row in a slice of a batch.
 HASH_BITS = 52
 _MASK = np.uint64(2**HASH_BITS - 1)
@@ -127,6 +129,13 @@ def _tiles(rule: Rule, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
     return key[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
 
+def _bitmaps(rows: np.ndarray, grams: np.ndarray, n_rows: int, longs: int) -> pa.Array:
+    """One bitmap of ``longs`` words per row, with a bit set for each of the row's n-grams."""
+    bits = np.zeros((n_rows, longs * 64), bool)
+    bits[rows, (grams % np.uint64(longs * 64)).astype(np.int64)] = True
+    return lists(np.packbits(bits, axis=1).view(np.int64).ravel(), np.full(n_rows, longs), pa.int64())
+
+
 def _describe(rule: Rule, batch: pa.RecordBatch) -> pa.RecordBatch:
     grams, sizes = ngram_sets(batch.column("text"), rule.words)
     rows = np.repeat(np.arange(len(sizes)), sizes)
@@ -134,16 +143,13 @@ def _describe(rule: Rule, batch: pa.RecordBatch) -> pa.RecordBatch:
     filled = np.flatnonzero(sizes)
     if len(filled):
         same[filled] = np.add.reduceat(mixed(grams), (np.cumsum(sizes) - sizes)[filled])
-    bitmaps = np.zeros((len(sizes), BITMAP_LONGS * 64), bool)
-    bitmaps[rows, (grams % np.uint64(BITMAP_LONGS * 64)).astype(np.int64)] = True
-    packed = np.packbits(bitmaps, axis=1).view(np.int64).ravel()
     keys, counts = _tiles(rule, grams, sizes)
     return pa.record_batch(
         {
             "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array(sizes, pa.int64()),
             "content": pa.array(mixed(same[:-1] + sizes.astype(np.uint64)).view(np.int64)),
-            "bitmap": lists(packed, np.full(len(sizes), BITMAP_LONGS), pa.int64()),
+            "bitmap": _bitmaps(rows, grams, len(sizes), BITMAP_LONGS),
             "tiles": lists(keys.view(np.int64), counts, pa.int64()),
         }
     )
@@ -154,7 +160,7 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
 
     For crowded pairs, ``differs`` has the n-grams in which b differs from a, those that only b has
     first, and ``enough`` says how many of them another text must be looked up by: one that doesn't
-    link with a but links with b has one of these.
+    link with a but links with b has one of these. ``outline`` is a small bitmap of them all.
     """
     keys, sizes = [], []
     for column in ("text_a", "text_b"):
@@ -186,32 +192,36 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
             "size": pa.array(sizes[1], pa.int64()),
             "enough": pa.array(np.clip(counts - shared, 0, counts), pa.int32()),
             "differs": lists((key[single] & _MASK).view(np.int64), counts, pa.int64()),
+            "outline": _bitmaps(pair[single], key[single] & _MASK, batch.num_rows, OUTLINE_LONGS),
         }
     )
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
-    """``(a, b, linked, size, enough, differs)`` for ``pairs`` of ``a, b, crowded``."""
+    """``(a, b, linked, size, enough, differs, outline)`` for ``pairs`` of ``a, b, crowded``."""
     for name in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")), name)
-    schema = "a long, b long, linked boolean, size long, enough int, differs array<long>"
+    schema = "a long, b long, linked boolean, size long, enough int, differs array<long>, outline array<long>"
     return map_slices(pairs, lambda batch: _compared(batch, rule), schema, "text_a")
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs whose bitmaps and set sizes leave room for enough overlap; crowded pairs all stay."""
+def _overlap_bound(n_x: str, bitmap_x: str, n_y: str, bitmap_y: str) -> Column:
+    """Most n-grams that two sets can share: each bit that only one of them has is outside the overlap."""
 
-    def outside(x: str, y: str):
+    def outside(x: str, y: str) -> Column:
         return F.aggregate(
             F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda s, v: s + v
         )
 
+    return F.least(F.col(n_x) - outside(bitmap_x, bitmap_y), F.col(n_y) - outside(bitmap_y, bitmap_x))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs whose bitmaps and set sizes leave room for enough overlap; crowded pairs all stay."""
     for name in ("a", "b"):
         columns = [F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", "bitmap")]
         pairs = pairs.join(sets.select(F.col("doc_id").alias(name), *columns), name)
-    most = F.least(
-        F.col("n_shingles_a") - outside("bitmap_a", "bitmap_b"), F.col("n_shingles_b") - outside("bitmap_b", "bitmap_a")
-    )
+    most = _overlap_bound("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b")
     total = F.col("n_shingles_a") + F.col("n_shingles_b")
     likely = F.col("crowded") | ((100 + rule.percent) * most >= rule.percent * total)
     return pairs.filter(likely).select("a", "b", "crowded").distinct()
@@ -251,18 +261,23 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     with_head = work.keep(_compare(_possible(pairs, sets, rule), texts, rule))
 
     def lookup(rows: DataFrame, name: str, grams) -> DataFrame:
-        columns = [F.col("b").alias(name), F.size("differs").alias(f"d_{name}"), F.col("size").alias(f"n_{name}")]
-        return rows.select("a", *columns, F.col("linked").alias(f"linked_{name}"), F.posexplode(grams).alias(f"at_{name}", "gram"))
-
-    strays = lookup(with_head.filter("NOT linked"), "stray", F.col("differs"))
-    others = lookup(with_head, "other", F.slice("differs", 1, F.col("enough")))
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("size", "linked", "outline")]
+        columns += [F.col("b").alias(name), F.size("differs").alias(f"d_{name}")]
+        return rows.select("a", *columns, F.posexplode(grams).alias(f"at_{name}", "gram"))
+
+    # Two linked texts differ in at most ``apart`` n-grams, so the first one that they share in
+    # these lists has fewer than that before it.
+    apart = F.floor(F.col("size") * (100 - rule.percent) / rule.percent).cast("int") + 1
+    strays = lookup(with_head.filter("NOT linked"), "stray", F.slice("differs", 1, apart))
+    others = lookup(with_head, "other", F.slice("differs", 1, F.least("enough", apart)))
     # To link, two texts must share so many of these n-grams that the first one that they share
     # stands early in both lists.
     scale = 100 + rule.percent
-    needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (n_stray + n_other)")
+    needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (size_stray + size_other)")
     early = F.expr("2 * least(d_stray - at_stray, d_other - at_other)") * scale
     once = F.expr("stray <> other AND (linked_other OR stray < other)")
-    met = strays.join(others, ["a", "gram"]).filter(once & (needed <= early))
+    likely = needed <= 2 * scale * _overlap_bound("d_stray", "outline_stray", "d_other", "outline_other")
+    met = strays.join(others, ["a", "gram"]).filter(once & (needed <= early) & likely)
     met = met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b")).distinct()
     among = _compare(_possible(met.withColumn("crowded", F.lit(False)), sets, rule), texts, rule)
 

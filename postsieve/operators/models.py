@@ -99,8 +99,8 @@ def build_learner(name: str, n_train: int):
     raise ValueError(name)
 
 
-def fit_mllib(name: str, train: DataFrame):
-    """Fit an MLlib learner on ``(features, label)`` rows.
+def fit_mllib(name: str, train: DataFrame, relevant_weight: int = 1):
+    """Fit an MLlib learner on ``(features, label)`` rows; a relevant row counts ``relevant_weight`` times.
 
     Iterative learners run one Spark job per iteration, so the training rows are
     cached in partitions sized by row count: small sets do not pay per-task
@@ -113,9 +113,13 @@ def fit_mllib(name: str, train: DataFrame):
         # Tree learners do much work per pass, so even small sets are spread.
         # The layout depends on the row count alone: MLlib seeds its bootstrap per partition.
         parts = max(parts, min(MAX_SMALL_SET_PARTITIONS, n // MIN_ROWS_PER_TRAINING_PARTITION))
+    learner = build_learner(name, n)
+    if relevant_weight != 1:
+        rows = rows.withColumn("weight", F.when(F.col("label") == 1, float(relevant_weight)).otherwise(1.0))
+        learner = learner.setWeightCol("weight")
     cached = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return build_learner(name, n).fit(cached)
+        return learner.fit(cached)
     finally:
         cached.unpersist()
 

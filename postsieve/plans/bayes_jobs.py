@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsieve.operators import bayes, cleaning, features, metrics, sampling
+from postsieve.operators import bayes, cleaning, features, metrics, sampling, trends
+from postsieve.operators.posts import CLASS_NAMES
 from postsieve.plans.corpus import Corpus
 from postsieve.session import join_path, run_dir
 
 CONFIDENCE_THRESHOLD = 0.95
+COMPARED_THRESHOLDS = (50, 60, 70, 80, 90, 95, 99)
 
 
 def fitted_statistics(corpus: Corpus) -> DataFrame:
@@ -50,13 +52,13 @@ def label_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return test_predictions(Corpus(spark, data_dir)).select("doc_id", "predicted", "confidence")
 
 
-def pool_predictions(corpus: Corpus, stats: DataFrame | None = None) -> DataFrame:
-    """``(doc_id, line_no, source, predicted, confidence)`` for every pool post.
+def pool_predictions(corpus: Corpus, stats: DataFrame | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, line_no, carried..., predicted, confidence)`` for every pool post.
 
     Each post's columns travel with its terms, so the pool is numbered once and never joined with itself.
     """
     stats = stats if stats is not None else fitted_statistics(corpus)
-    posts = corpus.pool.select(F.struct("doc_id", "line_no", "source").alias("doc_id"), "text")
+    posts = corpus.pool.select(F.struct("doc_id", "line_no", *carried).alias("doc_id"), "text")
     cells = features.term_counts(cleaning.clean_tokens(posts, corpus.stop), keep_empty=True)
     return bayes.label_with_confidence(bayes.scores_of_all(stats, cells)).select("doc_id.*", "predicted", "confidence")
 
@@ -65,7 +67,7 @@ def label_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every pool post with the naive Bayes model and write the labelled pool."""
     corpus = Corpus(spark, data_dir)
     out = join_path(run_dir(spark, "label_pool"), "labeled_pool")
-    pool_predictions(corpus).drop("source").write.mode("overwrite").parquet(out)
+    pool_predictions(corpus).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -78,7 +80,7 @@ def pool_source_profile(spark: SparkSession, data_dir: str, threshold: float = C
     client that writes a large share of the pool is not gathered in one task.
     """
     corpus = Corpus(spark, data_dir)
-    preds = pool_predictions(corpus)
+    preds = pool_predictions(corpus, carried=("source",))
     is_pos = F.col("predicted") == 1
     profile = preds.groupBy("source").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_pool"),
@@ -101,6 +103,41 @@ def confident_rows(spark: SparkSession, data_dir: str, threshold: float = CONFID
     )
 
 
+def acceptance_thresholds(
+    spark: SparkSession, data_dir: str, percents: tuple[int, ...] = COMPARED_THRESHOLDS
+) -> DataFrame:
+    """What each confidence threshold would accept: test posts, how many of them rightly, and pool posts.
+
+    Every post is counted once, at the highest threshold that it reaches. Only these few counts
+    are then added up over the thresholds below.
+    """
+    corpus = Corpus(spark, data_dir)
+    stats = fitted_statistics(corpus)
+    percents = tuple(sorted(percents))
+    reached = sum((F.col("confidence") >= p / 100).cast("int") for p in percents)
+    test = test_predictions(corpus, stats).select(
+        "predicted", "confidence", F.lit(1).alias("test"), (F.col("actual") == F.col("predicted")).cast("int").alias("right")
+    )
+    pool = pool_predictions(corpus, stats).select("predicted", "confidence", F.lit(0).alias("test"), F.lit(0).alias("right"))
+    counts = test.union(pool).groupBy("predicted", reached.alias("reached")).agg(
+        F.sum("test").alias("n_test"), F.sum("right").alias("n_correct"), F.sum(1 - F.col("test")).alias("n_pool")
+    )
+    levels = [(p, i, c, name) for i, p in enumerate(percents, 1) for c, name in CLASS_NAMES.items()]
+    levels = spark.createDataFrame(levels, "threshold_pct int, level int, predicted int, class string")
+    accepted = counts.filter("reached > 0").withColumn("level", F.explode(F.sequence(F.lit(1), "reached")))
+    totals = levels.join(accepted, ["level", "predicted"], "left").groupBy("threshold_pct", "class").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in ("n_test", "n_correct", "n_pool")]
+    )
+    precision = F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double"))
+    return totals.select("threshold_pct", "class", "n_test", "n_correct", precision.alias("precision"), "n_pool")
+
+
+def relevance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many pool posts there are and how many the model calls relevant, also over the week up to it."""
+    preds = pool_predictions(Corpus(spark, data_dir), carried=("created_at",))
+    return trends.daily_trend(preds.select(trends.utc_day(F.col("created_at")).alias("day"), "predicted"))
+
+
 def nb_incremental_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics after adding the confident rows of pool batch 1 to the running sums.
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsieve.operators import bayes, features, metrics, models, sampling
+from postsieve.operators.posts import NEGATIVE, POSITIVE
 from postsieve.operators.profile import table_shape
 from postsieve.plans.corpus import Corpus
 from postsieve.plans.preparation import reliable_sources
@@ -132,15 +134,20 @@ def evaluate(predictions: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFr
     return counts, metrics.class_metrics(counts, ["model"])
 
 
-def run_experiment(corpus: Corpus, kind: str, classified: DataFrame | None = None, name: str | None = None) -> DataFrame:
-    """Split, balance, weight, fit six models and report per-class test metrics."""
+def run_experiment(
+    corpus: Corpus, kind: str, classified: DataFrame | None = None, name: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Split, balance, weight, fit six models and report per-class test metrics.
+
+    Reports, features and models go to ``out``, by default a new folder.
+    """
     spark = corpus.spark
     classified = classified if classified is not None else corpus.classified
     split = sampling.train_test_split(classified.select("doc_id", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train").select("doc_id", "label")
     test = split.filter(F.col("split") == "test").select("doc_id", "label")
     balanced = sampling.undersample_majority(train).persist(StorageLevel.MEMORY_AND_DISK)
-    out = run_dir(spark, name or f"experiment_{kind}")
+    out = out or run_dir(spark, name or f"experiment_{kind}")
     table_shape("labeled_posts", corpus.raw_labeled).write.mode("overwrite").parquet(join_path(out, "profile"))
     sampling.class_counts(split, balanced).write.mode("overwrite").parquet(join_path(out, "class_counts"))
     prepared = prepare(corpus, kind, balanced, test)
@@ -192,6 +199,34 @@ def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return allrows.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def read_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The confusion-matrix and metrics files that an experiment saved under ``out``, one row per model and class."""
+    cells = store.read_report_csv(spark, join_path(out, "confusion"), "actual string, predicted string, n bigint, model string")
+    saved = store.read_report_csv(
+        spark,
+        join_path(out, "metrics"),
+        "class string, n_actual bigint, n_predicted bigint, tp bigint, accuracy double, precision double, recall double, "
+        "f1 double, f2 double, model string",
+    )
+    matrix = cells.groupBy("model", F.col("actual").alias("class")).agg(
+        F.sum(F.when(F.col("predicted") == NEGATIVE, F.col("n")).otherwise(0)).alias("pred_not_relevant"),
+        F.sum(F.when(F.col("predicted") == POSITIVE, F.col("n")).otherwise(0)).alias("pred_relevant"),
+        F.sum("n").alias("n_actual"),
+    )
+    return matrix.join(saved.drop("n_actual", "n_predicted", "tp"), ["model", "class"])
+
+
+def experiment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three feature experiments and read the reports that they save back as one table."""
+    corpus = Corpus(spark, data_dir)
+    root = run_dir(spark, "experiment_reports")
+    reports = []
+    for kind in FEATURE_KINDS:
+        run_experiment(corpus, kind, out=join_path(root, kind))
+        reports.append(read_reports(spark, join_path(root, kind)).select(F.lit(kind).alias("features"), "*"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named properties of each model fitted by the unigram-count experiment."""
     corpus = Corpus(spark, data_dir)
@@ -256,6 +291,19 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return single_model(spark, data_dir, "tree").drop("confidence")
 
 
+def tree_class_weights(spark: SparkSession, data_dir: str, weights: tuple[int, ...] = (1, 10)) -> DataFrame:
+    """Test metrics of the classification tree when a relevant training post counts once and ten times."""
+    _, test, prepared = _unigram_sets(Corpus(spark, data_dir))
+    actual = test.select("doc_id", F.col("label").alias("actual"))
+    reports = []
+    for weight in weights:
+        tree = models.fit_mllib("tree", prepared.train_vectors, weight)
+        counts = metrics.confusion_counts(models.predict_mllib(tree, prepared.test_vectors).join(actual, "doc_id"))
+        report = metrics.class_metrics(counts).select(*metrics.EXPERIMENT_COLUMNS)
+        reports.append(report.select(F.lit(weight).alias("relevant_weight"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def slda_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stabilised linear discriminant on the leading principal components of the counts."""
     return single_model(spark, data_dir, "slda")

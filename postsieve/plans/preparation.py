@@ -15,6 +15,7 @@ from postsieve.operators import posts, ranking
 from postsieve.plans.corpus import Corpus
 from postsieve.session import join_path, run_dir
 from postsieve.sources import store
+from postsieve.sources.tables import LABELED_POSTS_SCHEMA, POOL_POSTS_SCHEMA, read_csv_export
 
 # Distinct posting clients of positive posts are broadcast up to this many.
 MAX_BROADCAST_SOURCES = 1_000_000
@@ -97,6 +98,22 @@ def reliable_source_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliable_sources(Corpus(spark, data_dir).classified).select("doc_id", "source", "label")
 
 
+def ingest_csv_exports(spark: SparkSession, labeled_path: str, pool_path: str) -> DataFrame:
+    """Read both exports from CSV files and write them as one table of posts.
+
+    Labelled posts keep their id and copies collapse; pool posts are numbered after them in file
+    order and have no label. All other values stay as they are in the files.
+    """
+    out = run_dir(spark, "ingest_csv_exports")
+    labeled = store.roundtrip(spark, read_csv_export(spark, labeled_path, LABELED_POSTS_SCHEMA), out, "labeled")
+    pool = store.roundtrip(spark, read_csv_export(spark, pool_path, POOL_POSTS_SCHEMA), out, "pool")
+    columns = [name for name in LABELED_POSTS_SCHEMA.names if name != "id"]
+    numbered = ranking.positions_by_key(pool, "line_no", name="position").withColumn("relevant", F.lit(None).cast("string"))
+    doc_id = (F.lit(posts.max_labeled_id(labeled)) + F.col("position")).cast("bigint").alias("doc_id")
+    combined = labeled.dropDuplicates(["id"]).select(F.col("id").alias("doc_id"), *columns)
+    return store.roundtrip(spark, combined.unionByName(numbered.select(doc_id, *columns)), out, "posts")
+
+
 def distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with at least one relevant labelled post, and how many they posted."""
     positives = Corpus(spark, data_dir).labeled.filter(F.col("label") == 1)

@@ -36,6 +36,11 @@ def write_report_csv(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.csv(path)
 
 
+def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a report that ``write_report_csv`` saved; empty fields are null."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(path)
+
+
 def write_round_log(df: DataFrame, path: str) -> None:
     """Append or replace the rows of the rounds in ``df`` (dynamic partition overwrite)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("round").parquet(path)

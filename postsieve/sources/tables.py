@@ -64,11 +64,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export with a header, quoted multi-line fields and ``NA`` as null."""
+    """Read a CSV export with a header, quoted multi-line fields and ``NA`` as null.
+
+    Records end with a line feed. A header without the declared columns is an error.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", False)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from postsieve.plans.preparation import ingest_csv_exports
 from postsieve.session import join_path, run_dir
 from postsieve.sources import store
-from postsieve.sources.tables import LABELED_POSTS_SCHEMA, read_csv_export
+from postsieve.sources.tables import LABELED_POSTS_SCHEMA, POOL_POSTS_SCHEMA, read_csv_export
 
 # Made-up posts with the characters an export has to carry through quoting.
 TRICKY = [
@@ -30,6 +32,35 @@ def test_csv_export_round_trip(spark):
     assert got == sorted(TRICKY)
 
 
+def save_csv(df, path):
+    writer = df.write.option("header", True).option("escape", '"').option("quoteAll", True).option("nullValue", "NA")
+    writer = writer.option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+    writer.option("ignoreTrailingWhiteSpace", False).csv(path)
+    return path
+
+
+def test_csv_exports_become_one_numbered_table(spark):
+    folder = run_dir(spark, "test_csv_ingest")
+    # Made-up texts with lone carriage returns, backslashes and words that resemble missing values.
+    texts = ["a\rb", "back\\slash \\", "na", " NA", "NA", "", None]
+    pool = [(7 * i, "web", None, text, None, None, None, "") for i, text in enumerate(texts)]
+    labeled = spark.createDataFrame(TRICKY + TRICKY[:1], LABELED_POSTS_SCHEMA)
+    paths = [
+        save_csv(labeled, join_path(folder, "labeled")),
+        save_csv(spark.createDataFrame(pool, POOL_POSTS_SCHEMA), join_path(folder, "pool")),
+    ]
+    got = [tuple(r) for r in ingest_csv_exports(spark, *paths).orderBy("doc_id").collect()]
+    read = [None if text == "NA" else text for text in texts]
+    assert got == TRICKY + [(4 + i, "web", None, None, t, None, None, None, "") for i, t in enumerate(read)]
+
+
+def test_csv_export_with_a_renamed_column_is_an_error(spark):
+    folder = run_dir(spark, "test_csv_header")
+    renamed = spark.createDataFrame(TRICKY, LABELED_POSTS_SCHEMA).withColumnRenamed("relevant", "label")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv_export(spark, save_csv(renamed, join_path(folder, "labeled")), LABELED_POSTS_SCHEMA).collect()
+
+
 def test_parquet_stage_round_trip_is_exact(spark):
     df = spark.createDataFrame(TRICKY, LABELED_POSTS_SCHEMA)
     folder = run_dir(spark, "test_stage")

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsieve.llm.store import Workspace
 from postsieve.llm.words import WORD_PATTERN
 from postsieve.session import ship_package
 
@@ -70,7 +71,7 @@ def highest_quotients(votes: np.ndarray, seats: int) -> np.ndarray:
 
 
 def _quotas(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Add each source's size, target and, for each shard, the words to take from it."""
+    """Add each source's size, target, the words to take from each shard and what these leave missing."""
     ship_package(cells.sparkSession)
 
     def by_source(frame: pd.DataFrame) -> pd.DataFrame:
@@ -84,6 +85,8 @@ def _quotas(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
     def by_shard(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("_shard")
         frame["_quota"] = BLOCK_WORDS * highest_quotients(frame["_words"].to_numpy(), int(frame["_blocks"].iloc[0]))
+        frame["_quota"] = np.minimum(frame["_quota"], REPEATS * frame["_words"])
+        frame["_missing"] = frame["_target"] - frame["_quota"].sum()
         return frame
 
     sources = cells.groupBy("_source").agg(F.sum("_words").alias("_source_size"))
@@ -92,28 +95,36 @@ def _quotas(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
     )
     joined = cells.join(sources, cells["_source"].eqNullSafe(sources["_source"])).drop(sources["_source"])
     schema = "_source string, _shard int, _words long, _source_size long, _target double, _blocks long, _quota long"
+    schema += ", _missing double"
     return joined.groupBy("_source").applyInPandas(by_shard, schema)
 
 
-def _taken(docs: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
-    """``docs`` with ``_size, _source_size, _target, _taken``."""
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with ``_order, _size, _source, _shard``."""
     order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = docs.select(
+    return docs.select(
         "*",
+        order.alias("_order"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("_size"),
         F.col("source").cast("string").alias("_source"),
         F.pmod(order, F.lit(SHARDS)).cast("int").alias("_shard"),
     )
+
+
+def _quotas_of(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
     cells = sized.groupBy("_source", "_shard").agg(F.sum("_size").alias("_words"))
-    quotas = _quotas(cells, weights).withColumnsRenamed({"_source": "_s", "_shard": "_h"})
+    return _quotas(cells, weights).withColumnsRenamed({"_source": "_s", "_shard": "_h"})
+
+
+def _taken(sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """``sized`` with the columns of ``quotas`` and ``_taken``."""
     found = sized.join(quotas, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")))
-    queue = Window.partitionBy("_source", "_shard").orderBy(order, "doc_id", "_size")
+    queue = Window.partitionBy("_source", "_shard").orderBy("_order", "doc_id", "_size")
     before = F.sum("_size").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
-    quota = F.least(F.col("_quota"), REPEATS * F.col("_words"))
+    quota = F.col("_quota")
     rounds = F.floor(quota / F.greatest("_words", F.lit(1)))
     rest = F.greatest(F.lit(0), F.least("_size", quota - rounds * F.col("_words") - before))
-    taken = found.withColumn("_taken", (rounds * F.col("_size") + rest).cast("long"))
-    return taken.select(*(docs[c] for c in docs.columns), "_size", "_source_size", "_target", "_taken")
+    return found.withColumn("_taken", (rounds * F.col("_size") + rest).cast("long"))
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> DataFrame:
@@ -124,16 +135,52 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> Dat
     text has no words, and documents without words take none.
     """
     columns = {"_size": "size", "_source_size": "source_size", "_target": "target", "_taken": "taken"}
-    return _taken(docs.select("doc_id", "text", "source"), weights, seed).select(
+    sized = _sized(docs.select("doc_id", "text", "source"), seed)
+    return _taken(sized, _quotas_of(sized, weights)).select(
         "doc_id", *(F.col(old).alias(new) for old, new in columns.items())
     )
 
 
+def _completed(taken: DataFrame, seed: int) -> DataFrame:
+    """``(_s, _h, _whole)``: the sources and shards whose partly taken document is taken whole.
+
+    A quota ends within at most one document of each source and shard. A source's partly taken
+    documents are gone through from the longest to the shortest. Each is completed or left out by
+    a seeded draw, with the odds that settle the words owed so far. What whole blocks left missing
+    from the source's target is owed from the start.
+    """
+    part = F.col("_taken") % F.col("_size")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    cut = taken.filter(F.col("_size") > 0).filter(part > 0)
+    cut = cut.select("_source", "_shard", "_size", "_missing", part.alias("_part"), draw.alias("_draw"))
+
+    def by_source(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["_size", "_shard"], ascending=[False, True])
+        owed, whole = frame["_missing"].iloc[0], []
+        for size, words, chance in zip(frame["_size"], frame["_part"], frame["_draw"]):
+            owed += words
+            whole.append(owed > chance * size)
+            owed -= size * whole[-1]
+        return frame[["_source", "_shard"]].assign(_whole=whole).set_axis(["_s", "_h", "_whole"], axis=1)
+
+    return cut.groupBy("_source").applyInPandas(by_source, "_s string, _h int, _whole boolean")
+
+
 def mixed_documents(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> DataFrame:
-    """The mix itself: ``docs`` with each row as often as the plan takes it, rounded to whole documents.
+    """The mix itself: ``docs`` with each row as often as the plan takes it, in whole documents.
 
+    What rounding adds to or takes from a source in one shard is made up for in the others.
     Documents without words cost nothing and stay once.
     """
-    copies = F.when(F.col("_size") == 0, 1).otherwise(F.round(F.col("_taken") / F.col("_size")).cast("int"))
-    drawn = _taken(docs, weights, seed).withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    work = Workspace(docs.sparkSession, "mixing")
+    sized = _sized(docs, seed)
+    quotas = work.keep(_quotas_of(sized, weights))
+    narrow = _taken(sized.select("doc_id", "_order", "_size", "_source", "_shard"), quotas)
+    whole = work.keep(_completed(narrow, seed)).withColumnsRenamed({"_s": "_s2", "_h": "_h2"})
+    same = F.col("_s").eqNullSafe(F.col("_s2")) & (F.col("_h") == F.col("_h2"))
+    drawn = _taken(sized, quotas.join(whole, same, "left"))
+    part = (F.col("_whole") & (F.col("_taken") % F.col("_size") > 0)).cast("int")
+    copies = F.floor(F.col("_taken") / F.col("_size")) + F.coalesce(part, F.lit(0))
+    copies = F.when(F.col("_size") == 0, 1).otherwise(copies.cast("int"))
+    drawn = drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
     return drawn.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -60,6 +60,20 @@ def test_mix_reaches_targets_and_never_overdraws(spark):
     assert mixing.mixing_plan(documents(spark, []), (1, 2)).count() == 0
 
 
+def test_whole_documents_of_the_mix_add_up_to_the_targets(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [prose(rng, 9_000 if i < 5 else rng.randrange(100, 400)) for i in range(1500)])
+    plan = mixing.mixing_plan(docs, (1, 2, 30)).join(docs, "doc_id").collect()
+    size, target = {r.doc_id: r["size"] for r in plan}, {r.source: r.target for r in plan}
+    copies = Counter((r.doc_id, r.source) for r in mixing.mixed_documents(docs, (1, 2, 30)).collect())
+    mixed = Counter()
+    for (doc_id, source), n in copies.items():
+        mixed[source] += n * size[doc_id]
+    assert all(abs(mixed[source] - words) <= 400 for source, words in target.items())
+    taken = {r.doc_id: r.taken / r["size"] for r in plan}
+    assert all(abs(copies[r.doc_id, r.source] - taken[r.doc_id]) < 1 for r in plan)
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     rng = random.Random(4)
     docs = documents(spark, ODD + [prose(rng, 200) for _ in range(400)] + ["copy " * 20] * 60)

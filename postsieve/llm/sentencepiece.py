@@ -2,8 +2,8 @@
 
 The model file is a protobuf. Its pieces, scores, normaliser table and byte pieces are
 rebuilt as a ``tokenizers`` pipeline, which encodes whole batches on several threads and keeps
-merged words in a cache. The ids are those of the ``sentencepiece`` library, and part of each
-batch is encoded by that library as well to prove it.
+merged words in a cache. The ids are those of the ``sentencepiece`` library. To prove it, that
+library encodes every different word as well.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from postsieve.llm.words import lists, map_slices
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-PARITY_EVERY = 20
 REMEMBERED = 400_000
 RUN = 500
-WORD = re.compile(" +[^ ]*")
+WORD = re.compile(r" +[^ ]*(?: +\Z)?")
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -83,10 +82,11 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 
 
 class Encoder:
-    """Encodes texts, checks that they decode to themselves, and remembers words.
+    """Encodes texts, compares with the ``sentencepiece`` library and the text, and remembers words.
 
     Where the model neither rewrites characters nor has pieces that continue past a space, a
-    text's tokens are those of its words, so each different word is encoded only once.
+    text's tokens are those of its words, so each different word is encoded and compared only once.
+    Texts that contain the space marker itself are taken whole, as it may join two words.
     """
 
     def __init__(self, model: bytes):
@@ -101,45 +101,53 @@ class Encoder:
             self.tokenizer.normalizer = normalizers.Replace(" ", SPACE)
         self.known: dict[str, bytes] = {}
         self.lossy: set[str] = set()
+        self.differing: set[str] = set()
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """The ids of each text as 32-bit integers, and whether they decode to the text."""
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
+        """The ids of each text as 32-bit integers, whether they decode to the text, and whether the library agrees."""
         if not self.by_word:
             return self._encode_whole(texts)
-        cut = [WORD.findall(" " + t) if t else [] for t in texts]
+        cut = [[" " + t] if SPACE in t else WORD.findall(" " + t) if t else [] for t in texts]
         new = list({word for words in cut for word in words if word not in self.known})
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.lossy = {}, set()
+            self.known, self.lossy, self.differing = {}, set(), set()
             new = list({word for words in cut for word in words})
         self._learn(new)
         found = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        return found, [self.lossy.isdisjoint(words) for words in cut] if self.lossy else [True] * len(texts)
+        exact, same = (
+            [odd.isdisjoint(words) for words in cut] if odd else [True] * len(texts) for odd in (self.lossy, self.differing)
+        )
+        return found, exact, same
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, each of which starts with a space, in runs of ``RUN`` at a time.
 
         In a run, a word's tokens start at each piece that begins with the space marker. Words
-        with more than one space or marker are left out of runs, as are runs that don't decode.
+        with more than one space or marker are left out of runs, as are runs that don't decode or that the library encodes otherwise.
         """
         simple = [word for word in words if word.rfind(" ") == 0 and len(word) > 1 and SPACE not in word]
         single = [word for word in words if not (word.rfind(" ") == 0 and len(word) > 1 and SPACE not in word)]
         runs = [simple[at : at + RUN] for at in range(0, len(simple), RUN)]
-        for run, ids, exact in zip(runs, *self._encode_whole(["".join(run) for run in runs])):
+        for run, ids, exact, same in zip(runs, *self._encode_whole(["".join(run) for run in runs])):
             starts = (np.flatnonzero(self.opens[np.frombuffer(ids, np.int32)]) * 4).tolist()
-            if exact and len(starts) == len(run):
+            if exact and same and len(starts) == len(run):
                 self.known.update(zip(run, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
             else:
                 single += run
-        for word, ids, exact in zip(single, *self._encode_whole(single)):
+        for word, ids, exact, same in zip(single, *self._encode_whole(single)):
             self.known[word] = ids
             if not exact:
                 self.lossy.add(word)
+            if not same:
+                self.differing.add(word)
 
-    def _encode_whole(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+    def _encode_whole(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
         given = [text[1:] for text in texts] if self.by_word else texts
-        return [np.array(i, np.int32).tobytes() for i in ids], [a == b for a, b in zip(back, given)]
+        expected = self.reference.encode(given, num_threads=1)
+        exact, same = ([a == b for a, b in zip(*pair)] for pair in ((back, given), (ids, expected)))
+        return [np.array(i, np.int32).tobytes() for i in ids], exact, same
 
 
 @lru_cache(maxsize=2)
@@ -151,12 +159,7 @@ def _loaded(path: str) -> Encoder:
 def _encoded(path: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     encoder = _loaded(path)
     texts = batch.column("text").fill_null("").to_pylist()
-    found, restored = encoder.encode(texts)
-    checked = range(batch.num_rows - 1, -1, -PARITY_EVERY)
-    parity: list[bool | None] = [None] * batch.num_rows
-    for row, ids in zip(checked, encoder.reference.encode([texts[i] for i in checked], num_threads=1)):
-        expected = np.array(ids, np.int32).tobytes()
-        parity[row], found[row] = expected == found[row], expected
+    found, restored, parity = encoder.encode(texts)
     return pa.record_batch(
         {
             "doc_id": batch.column("doc_id"),
@@ -172,8 +175,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_tokens, restored, parity, tokens)`` for every row of ``docs``.
 
     ``restored`` says whether decoding the tokens gives the text back. ``parity`` says whether
-    the ``sentencepiece`` library gives the same ids; it is null where that wasn't compared,
-    which is for all but one text in ``PARITY_EVERY``. A null text is empty and has no tokens.
+    the ``sentencepiece`` library gives the same ids. A null text is empty and has no tokens.
     The model file travels with the job, so only the driver needs to see ``model_path``.
     """
     docs.sparkSession.sparkContext.addFile(model_path)

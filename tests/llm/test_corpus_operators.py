@@ -115,10 +115,24 @@ def test_grades_hold_on_documents_outside_the_sample(spark, data_root):
 def test_tokens_are_those_of_the_reference_library(spark):
     path = jobs.sentencepiece_model()
     reference = SentencePieceProcessor(model_file=path)
-    texts = ODD + [" lead", "trail ", "a   b", "漢字 😀", "<0x41>", "tab\tnl\n"]
-    for r in sentencepiece.encode_documents(documents(spark, texts), path).collect():
+    texts = ODD + [" lead", "trail ", "a   b", "漢字 😀", "<0x41>", "tab\tnl\n", "a ▁ b", "▁ ▁▁  c ", "end \n"]
+    for r in sentencepiece.encode_documents(documents(spark, texts).coalesce(1), path).collect():
         assert r.tokens == reference.encode(texts[r.doc_id] or "")
-        assert r.parity is not False
+        assert r.parity is True
+
+
+def test_words_that_the_reference_library_encodes_otherwise_are_reported():
+    with open(jobs.sentencepiece_model(), "rb") as file:
+        encoder = sentencepiece.Encoder(file.read())
+    library = encoder.reference
+
+    class Other:
+        def encode(self, texts, num_threads):
+            return [[0, *ids] if "odd" in text else ids for text, ids in zip(texts, library.encode(texts))]
+
+    encoder.reference = Other()
+    texts = ["one two", "one odd two", "two"] * 30
+    assert encoder.encode(texts)[2] == [True, False, True] * 30
 
 
 def test_scores_follow_the_counts_and_beat_them(spark):

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from postsieve.llm import (
     exact_dedup,
+    fill_in_middle,
+    importance,
     language_model,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     repeated_passages,
     sentencepiece,
@@ -92,3 +95,28 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents, with one in seven held out of training by the CRC-32 of its id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return language_model.score_documents(documents(spark, data_dir).withColumn("held_out", held_out))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document as rearranged for filling in its middle, and of the text restored from that."""
+    rows = fill_in_middle.fill_in_middle(documents(spark, data_dir))
+    return rows.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words are distributed like those of the benchmark."""
+    return importance.resample(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data."""
+    found = personal_data.personal_data(documents(spark, data_dir))
+    return found.withColumn("base_sha256", F.sha2("seeds", 256)).drop("seeds")

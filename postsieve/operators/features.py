@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.functions import text as T
+from postsieve.operators.ranking import positions_in_order
 
 MIN_TERM_CHARS = 3
 TOP_K_BUCKETS = 256
@@ -64,26 +65,22 @@ def vocabulary(dtm: DataFrame) -> DataFrame:
 
     Spark compares strings as UTF-8 bytes, which orders like code points.
     """
-    stats = dtm.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
-    return rank_terms(stats)
+    return rank_terms(term_frequencies(dtm))
+
+
+def term_frequencies(dtm: DataFrame) -> DataFrame:
+    """``(term, df, cf)``: how many documents hold a term, and how often all of them do."""
+    return dtm.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
 
 
 def rank_terms(stats: DataFrame) -> DataFrame:
     """Add a gap-free rank by df descending then term.
 
-    Terms are cut into buckets by (df, first two characters), which are monotone
-    in the ranking order, ranked inside each bucket in parallel and shifted by the
-    sizes of all earlier buckets. The many terms of df 1 thus spread over many
-    tasks instead of one.
+    ``stats`` is read several times, so it should be a written table if it is costly. The many
+    terms of df 1 spread over as many tasks as the ranges of ``positions_in_order`` allow.
     """
-    keyed = stats.withColumn("_prefix", F.substring("term", 1, 2))
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("df", "_prefix").orderBy("term")))
-    sizes = local.groupBy("df", "_prefix").agg(F.max("_local").alias("_n"))
-    earlier = Window.orderBy(F.desc("df"), "_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("df", "_prefix", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return local.join(offsets, ["df", "_prefix"]).select(
-        "term", "df", "cf", (F.col("_offset") + F.col("_local")).cast("int").alias("rank")
-    )
+    ranked = positions_in_order(stats.withColumn("_rare", -F.col("df")), ["_rare", "term"], "rank")
+    return ranked.select("term", "df", "cf", F.col("rank").cast("int").alias("rank"))
 
 
 def tfidf(dtm: DataFrame, n_docs: int, df_table: DataFrame | None = None) -> DataFrame:
@@ -95,14 +92,17 @@ def tfidf(dtm: DataFrame, n_docs: int, df_table: DataFrame | None = None) -> Dat
     with_len = dtm.withColumn("len", F.sum("tf").over(Window.partitionBy("doc_id")))
     if df_table is None:
         df_table = dtm.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    joined = with_len.join(df_table, "term")
-    return joined.select(
-        "doc_id",
-        "term",
-        "tf",
-        "df",
-        (F.col("tf") / F.col("len") * F.log2(F.lit(float(n_docs)) / F.col("df"))).alias("tfidf"),
-    )
+    return _tfidf(with_len.join(df_table, "term"), n_docs)
+
+
+def weighted(known: DataFrame, n_docs: int, *kept: str) -> DataFrame:
+    """The ``tfidf`` of cells that have their term's ``df``; ``len`` counts these cells alone."""
+    return _tfidf(known.withColumn("len", F.sum("tf").over(Window.partitionBy("doc_id"))), n_docs, *kept)
+
+
+def _tfidf(cells: DataFrame, n_docs: int, *kept: str) -> DataFrame:
+    weight = F.col("tf") / F.col("len") * F.log2(F.lit(float(n_docs)) / F.col("df"))
+    return cells.select("doc_id", "term", "tf", "df", weight.alias("tfidf"), *kept)
 
 
 def trigram_list(tokens: Column) -> Column:

@@ -1,8 +1,7 @@
 """Classifiers over sparse term features: MLlib learners and a stabilised LDA.
 
-Features are sparse vectors over the training vocabulary, built in the JVM by a
-``CountVectorizerModel`` (term counts), optionally re-weighted to TF-IDF by an L1
-``Normalizer`` and an ``ElementwiseProduct`` with the log2 IDF vector.
+Features are sparse vectors over the training vocabulary. A model has one number or more per
+term on the driver, so training sets are limited: see ``sampling.MAX_TRAINING_POSTS``.
 
 The stabilised linear discriminant (after Läuter, Glimm and Kropf, 1998) needs no
 dense rows: overall and per-class moments and the correlation matrix come from
@@ -23,13 +22,12 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.operators import bayes
+from postsieve.session import join_path
 
 SEED = 42
 SVM_COST = 3.0
@@ -43,6 +41,7 @@ SLDA_COLUMN_BLOCK = 2000
 # Added to the within-class scatter, relative to its mean variance: where a
 # direction separates the classes perfectly, the scatter alone can't be inverted.
 SLDA_RIDGE = 1e-6
+COEFFICIENTS = "rank int, u_0 double, u_1 double"
 MLLIB_MODELS = ("svm", "random_forest", "tree", "slda", "maxent")
 TREE_MODELS = ("random_forest", "tree")
 ROWS_PER_TRAINING_PARTITION = 200_000
@@ -57,19 +56,6 @@ TREE_NODE_MEMORY_MB = 2048
 SVM_TOLERANCE = 1e-4
 
 
-def vectorize(term_lists: DataFrame, vocab: list[str], col: str = "terms") -> DataFrame:
-    """Add ``features``: counts of each vocabulary term in ``col`` as a sparse vector."""
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol="features")
-    return cv.transform(term_lists).drop(col)
-
-
-def tfidf_vectors(counts: DataFrame, idf: list[float]) -> DataFrame:
-    """Re-weight count vectors to tf / len * idf, len being the L1 norm over the vocabulary."""
-    normed = Normalizer(p=1.0, inputCol="features", outputCol="_normed").transform(counts)
-    weighted = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_normed", outputCol="_w").transform(normed)
-    return weighted.drop("features", "_normed").withColumnRenamed("_w", "features")
-
-
 def build_learner(name: str, n_train: int):
     if name == "svm":
         # C-SVM with cost C equals a hinge loss averaged over n rows with L2 weight 1/(C n).
@@ -137,13 +123,13 @@ class StabilisedLDA:
     """Two-class LDA on the principal components (eigenvalue > 1) of standardised features."""
 
     def __init__(self, coefficients: DataFrame, intercepts: dict[int, float], n_components: int, n_features: int):
-        self.coefficients = coefficients  # (term, u_0, u_1)
+        self.coefficients = coefficients  # (rank, u_0, u_1), term ranks from 1
         self.intercepts = intercepts
         self.n_components = n_components
         self.n_features = n_features
 
     @classmethod
-    def fit(cls, train: DataFrame, vocab: list[str], max_rows: int = SLDA_MAX_ROWS) -> "StabilisedLDA":
+    def fit(cls, train: DataFrame, max_rows: int = SLDA_MAX_ROWS) -> "StabilisedLDA":
         """Fit to ``(doc_id, features, label)`` rows.
 
         The components come from the rows x rows matrix of inner products, which has the same
@@ -152,7 +138,7 @@ class StabilisedLDA:
         spark = train.sparkSession
         chosen = train.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("features", "label").collect()
         labels = np.array([int(r["label"]) for r in chosen])
-        n, p = len(chosen), len(vocab)
+        n, p = len(chosen), chosen[0]["features"].size if chosen else 0
         sparse = [(r["features"].indices, r["features"].values) for r in chosen]
         owner = np.repeat(np.arange(n), [len(i) for i, _ in sparse])
         column = np.concatenate([i for i, _ in sparse]) if n else np.zeros(0, int)
@@ -161,8 +147,7 @@ class StabilisedLDA:
         deviation = np.bincount(column, (value - mean[column]) ** 2, p) + (n - np.bincount(column, minlength=p)) * mean**2
         keep = np.flatnonzero(deviation > 1e-12)
         if not len(keep) or n < 3:
-            empty = spark.createDataFrame([], "term string, u_0 double, u_1 double")
-            return cls(empty, {0: 0.0, 1: -1.0}, 0, 0)
+            return cls(spark.createDataFrame([], COEFFICIENTS), {0: 0.0, 1: -1.0}, 0, 0)
         mu, sd = mean[keep], np.sqrt(deviation[keep] / (n - 1))
         place = np.full(p, -1)
         place[keep] = np.arange(len(keep))
@@ -203,15 +188,14 @@ class StabilisedLDA:
             coef[c] = u
             intercepts[c] = b - float(mu @ u)
         table = spark.createDataFrame(
-            [(vocab[i], float(coef[0][j]), float(coef[1][j])) for j, i in enumerate(keep)],
-            "term string, u_0 double, u_1 double",
+            [(int(i) + 1, float(coef[0][j]), float(coef[1][j])) for j, i in enumerate(keep)], COEFFICIENTS
         )
         return cls(table, intercepts, k, len(keep))
 
-    def predict(self, weights: DataFrame, docs: DataFrame, value: str = "tf") -> DataFrame:
-        """``(doc_id, predicted, confidence)`` from a sparse join of post cells to coefficients."""
-        cells = weights.join(docs.select("doc_id"), "doc_id", "left_semi").join(F.broadcast(self.coefficients), "term")
-        x = F.col(value).cast("double")
+    def predict(self, weights: DataFrame, docs: DataFrame) -> DataFrame:
+        """``(doc_id, predicted, confidence)`` from a sparse join of post cells ``(doc_id, rank, w)`` to coefficients."""
+        cells = weights.join(docs.select("doc_id"), "doc_id", "left_semi").join(self.coefficients, "rank")
+        x = F.col("w")
         sums = cells.groupBy("doc_id").agg(F.sum(x * F.col("u_0")).alias("d0"), F.sum(x * F.col("u_1")).alias("d1"))
         scored = docs.select("doc_id").join(sums, "doc_id", "left").select(
             "doc_id",
@@ -220,5 +204,14 @@ class StabilisedLDA:
         )
         return bayes.label_with_confidence(scored).select("doc_id", "predicted", "confidence")
 
-    def summary(self) -> dict[str, str]:
-        return {"features": str(self.n_features), "components": str(self.n_components)}
+    def save(self, path: str) -> None:
+        self.coefficients.write.mode("overwrite").parquet(join_path(path, "coefficients"))
+        about = (self.intercepts[0], self.intercepts[1], self.n_components, self.n_features)
+        about = self.coefficients.sparkSession.createDataFrame([about], "b_0 double, b_1 double, components int, features int")
+        about.coalesce(1).write.mode("overwrite").parquet(join_path(path, "about"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "StabilisedLDA":
+        about = spark.read.parquet(join_path(path, "about")).first()
+        coefficients = spark.read.parquet(join_path(path, "coefficients"))
+        return cls(coefficients, {0: about["b_0"], 1: about["b_1"]}, about["components"], about["features"])

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HASH_PREFIX_CHARS = 3  # 16**3 = 4096 hash buckets
+MAX_RANGES = 64
+SAMPLED_PER_RANGE = 50
 
 
 def hash_key(key: Column, seed: int) -> Column:
@@ -78,6 +80,29 @@ def positions_by_key(df: DataFrame, key: str, name: str = "position", n_buckets:
     return positions(keyed, [key], F.col("_kb"), name).drop("_key_d", "_kb")
 
 
+def positions_in_order(df: DataFrame, keys: list[str], name: str = "position") -> DataFrame:
+    """Positions in ascending order of columns ``keys`` of any type, which are unique together and never null.
+
+    Rows are cut into at most ``MAX_RANGES`` ranges. Their bounds come from a sample of the keys, drawn
+    by hash, whose size doesn't grow with ``df``.
+    """
+    n = df.count()
+    ranges = min(MAX_RANGES, default_buckets(df.sparkSession), n // SAMPLED_PER_RANGE)
+    if ranges <= 1:
+        return positions(df, keys, F.lit(0), name)
+    lot = F.pmod(F.xxhash64(*keys), F.lit(2**30))
+    sample = df.filter(lot <= ranges * SAMPLED_PER_RANGE / n * 2**30).select(*keys).orderBy(*keys).collect()
+    bounds = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
+
+    def reached(bound) -> Column:
+        result = F.lit(True)
+        for key in reversed(keys):
+            result = (F.col(key) > bound[key]) | ((F.col(key) == bound[key]) & result)
+        return result
+
+    return positions(df, keys, sum((reached(b).cast("int") for b in bounds), F.lit(0)), name)
+
+
 def exact_share(n: int, fraction: float | Fraction | str) -> int:
     """floor(n * fraction) in exact rational arithmetic (0.6 is 3/5, not 0.59999…)."""
     f = Fraction(str(fraction)) if not isinstance(fraction, Fraction) else fraction

@@ -20,6 +20,9 @@ TRAIN_FRACTION = Fraction(3, 5)
 NEGATIVES_PER_POSITIVE = Fraction(13, 5)
 POOL_SAMPLE_FRACTION = Fraction(7, 1000)
 BATCH_SIZE = 500
+# Experiments learn from at most this many labelled posts, chosen by a hash of their ids. This
+# bounds the vocabulary, and with it the models, which have to fit in the driver's memory.
+MAX_TRAINING_POSTS = 1_000_000
 
 
 def train_test_split(labeled: DataFrame, seed: int = SEED, fraction=TRAIN_FRACTION) -> DataFrame:
@@ -42,6 +45,13 @@ def undersample_majority(train: DataFrame, ratio=NEGATIVES_PER_POSITIVE) -> Data
     return positives.unionByName(negatives.filter(F.col("_pos") <= k).drop("_pos"))
 
 
+def at_most(rows: DataFrame, limit: int = MAX_TRAINING_POSTS, seed: int = SEED) -> DataFrame:
+    """``rows`` if there are no more than ``limit``, else the first ``limit`` in hash order."""
+    if rows.count() <= limit:
+        return rows
+    return positions_by_hash(rows, "doc_id", seed, name="_pos").filter(F.col("_pos") <= limit).drop("_pos")
+
+
 def sample_exact(pool: DataFrame, seed: int = SEED, fraction=POOL_SAMPLE_FRACTION) -> DataFrame:
     """Exactly floor(m * fraction) rows in hash order, without replacement."""
     m = pool.count()

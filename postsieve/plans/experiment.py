@@ -4,127 +4,41 @@ The vocabulary and document frequencies come from the balanced training posts
 only, and test posts are weighted with those training statistics, so nothing
 about the test posts leaks into the features. doc_id is never a feature.
 Every run writes a confusion matrix and a metrics file per model, the prepared
-features and the fitted models under its own folder.
+features and the fitted models under its own folder. ``Committee.load`` reads the
+models back, ready to label new posts.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsieve.operators import bayes, features, metrics, models, sampling
+from postsieve.operators import metrics, models, sampling
+from postsieve.operators.committee import MLLIB, Committee, by_member
 from postsieve.operators.posts import NEGATIVE, POSITIVE
 from postsieve.operators.profile import table_shape
+from postsieve.operators.vectors import KINDS, FeatureSpace
 from postsieve.plans.corpus import Corpus
 from postsieve.plans.preparation import reliable_sources
 from postsieve.session import join_path, run_dir
 from postsieve.sources import store
 
-MODEL_ORDER = ["naive_bayes", "svm", "random_forest", "tree", "slda", "maxent"]
-FEATURE_KINDS = ("tf", "tfidf", "trigram")
-
 
 class Prepared:
-    """Long weights ``(doc_id, term, w)`` and vectors ``(doc_id, features, label)`` on one vocabulary."""
-
-    def __init__(self, weights: DataFrame, train_vectors: DataFrame, test_vectors: DataFrame, vocab: list[str]):
-        self.weights = weights
-        self.train_vectors = train_vectors
-        self.test_vectors = test_vectors
-        self.vocab = vocab
-
+    """A feature space fitted to the balanced training posts, and the cells and vectors of both sets."""
 
-def trigram_lists(tokens: DataFrame) -> DataFrame:
-    return tokens.select("doc_id", features.trigram_list(F.col("tokens")).alias("terms"))
-
-
-def unigram_lists(tokens: DataFrame) -> DataFrame:
-    return tokens.select(
-        "doc_id", F.filter("tokens", lambda t: F.char_length(t) >= features.MIN_TERM_CHARS).alias("terms")
-    )
-
-
-def prepare(corpus: Corpus, kind: str, balanced: DataFrame, test: DataFrame) -> Prepared:
-    """Weights and vectors of the balanced training and test posts for one feature kind."""
-    if kind == "trigram":
-        cells, lists = corpus.labeled_trigram_dtm, trigram_lists(corpus.labeled_tokens)
-    else:
-        cells, lists = corpus.labeled_dtm, unigram_lists(corpus.labeled_tokens)
-    train_cells = cells.join(balanced.select("doc_id"), "doc_id", "left_semi")
-    df_table = train_cells.groupBy("term").agg(F.count(F.lit(1)).alias("df")).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab_rows = df_table.orderBy("term").collect()
-    vocab = [r["term"] for r in vocab_rows]
-    used = balanced.select("doc_id", "label").unionByName(test.select("doc_id", "label"))
-    rows = lists.join(used, "doc_id")
-    counted = models.vectorize(rows, vocab)
-    vocab_cells = cells.join(used.select("doc_id"), "doc_id", "left_semi").join(df_table, "term")
-    if kind == "tfidf":
-        n_train = balanced.count()
-        idf = [math.log2(n_train / r["df"]) for r in vocab_rows]
-        vectors = models.tfidf_vectors(counted, idf)
-        weights = features.tfidf(vocab_cells.drop("df"), n_train, df_table).select(
-            "doc_id", "term", F.col("tfidf").alias("w")
-        )
-    else:
-        vectors = counted
-        weights = vocab_cells.select("doc_id", "term", F.col("tf").cast("double").alias("w"))
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
-    train_vectors = vectors.join(balanced.select("doc_id"), "doc_id", "left_semi")
-    test_vectors = vectors.join(test.select("doc_id"), "doc_id", "left_semi")
-    return Prepared(weights, train_vectors, test_vectors, vocab)
-
-
-def fit_and_predict(prepared: Prepared, balanced: DataFrame, test: DataFrame, out: str | None) -> DataFrame:
-    """``(model, doc_id, predicted, confidence)`` for every model and test post."""
-    spark = balanced.sparkSession
-    parts = []
-    stats = bayes.fit(prepared.weights, balanced, value="w").persist()
-    nb = bayes.label_with_confidence(bayes.scores(stats, prepared.weights, test, value="w"))
-    parts.append(nb.select(F.lit("naive_bayes").alias("model"), "doc_id", "predicted", "confidence"))
-    summaries = {"naive_bayes": {"terms": str(len(prepared.vocab)), "classes": "2"}}
-    if out:
-        bayes.save(stats, join_path(out, "models", "naive_bayes"))
-    for name in models.MLLIB_MODELS:
-        if name == "slda":
-            lda = models.StabilisedLDA.fit(prepared.train_vectors, prepared.vocab)
-            pred = lda.predict(prepared.weights, test, value="w")
-            summaries[name] = lda.summary()
-            if out:
-                lda.coefficients.write.mode("overwrite").parquet(join_path(out, "models", "slda"))
-        else:
-            model = models.fit_mllib(name, prepared.train_vectors)
-            pred = models.predict_mllib(model, prepared.test_vectors)
-            summaries[name] = model_properties(name, model)
-            if out:
-                model.write().overwrite().save(join_path(out, "models", name))
-        parts.append(pred.select(F.lit(name).alias("model"), "doc_id", "predicted", "confidence"))
-    if out:
-        store.write_log(spark, join_path(out, "model_summary"), json.dumps(summaries))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def model_properties(name: str, model) -> dict[str, str]:
-    props = {"features": str(model.numFeatures)}
-    if hasattr(model, "getNumTrees"):
-        props["trees"] = str(model.getNumTrees)
-        props["total_nodes"] = str(model.totalNumNodes)
-    if hasattr(model, "depth"):
-        props["depth"] = str(model.depth)
-        props["nodes"] = str(model.numNodes)
-    if hasattr(model, "coefficients"):
-        coef = model.coefficients.toArray()
-        props["nonzero_coefficients"] = str(int((coef != 0).sum()))
-        props["intercept"] = repr(float(model.intercept))
-    return props
+    def __init__(self, corpus: Corpus, kind: str, balanced: DataFrame, test: DataFrame, out: str):
+        cells = corpus.labeled_trigram_dtm if kind == "trigram" else corpus.labeled_dtm
+        train = cells.join(balanced.select("doc_id"), "doc_id", "left_semi")
+        self.space = FeatureSpace.fit(kind, train, balanced.count(), join_path(out, "models"))
+        used = balanced.select("doc_id").unionByName(test.select("doc_id"))
+        weights = self.space.weights(cells.join(used, "doc_id", "left_semi"))
+        self.weights = store.roundtrip(corpus.spark, weights, join_path(out, "features"), "cells")
+        self.train = self.space.save_vectors(self.weights, balanced, join_path(out, "features", "train"))
+        self.test = self.space.save_vectors(self.weights, test, join_path(out, "features", "test"))
 
 
 def evaluate(predictions: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,20 +60,22 @@ def run_experiment(
     split = sampling.train_test_split(classified.select("doc_id", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("split") == "train").select("doc_id", "label")
     test = split.filter(F.col("split") == "test").select("doc_id", "label")
-    balanced = sampling.undersample_majority(train).persist(StorageLevel.MEMORY_AND_DISK)
+    balanced = sampling.at_most(sampling.undersample_majority(train)).persist(StorageLevel.MEMORY_AND_DISK)
     out = out or run_dir(spark, name or f"experiment_{kind}")
     table_shape("labeled_posts", corpus.raw_labeled).write.mode("overwrite").parquet(join_path(out, "profile"))
     sampling.class_counts(split, balanced).write.mode("overwrite").parquet(join_path(out, "class_counts"))
-    prepared = prepare(corpus, kind, balanced, test)
-    prepared.train_vectors.write.mode("overwrite").parquet(join_path(out, "features", "train"))
-    prepared.test_vectors.write.mode("overwrite").parquet(join_path(out, "features", "test"))
-    predictions = fit_and_predict(prepared, balanced, test, out).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = Prepared(corpus, kind, balanced, test, out)
+    committee = Committee.fit(prepared.space, prepared.weights, prepared.train).save(join_path(out, "models"))
+    labelled = by_member(committee.label(prepared.weights, prepared.test))
+    predictions = store.roundtrip(spark, labelled, out, "predictions")
     counts, per_class = evaluate(predictions, test)
     store.write_report_csv(metrics.confusion_matrix(counts, ["model"]), join_path(out, "confusion"), ["model"])
     report = per_class.select("model", *metrics.EXPERIMENT_COLUMNS)
     store.write_report_csv(report, join_path(out, "metrics"), ["model"])
     path = join_path(out, "report")
     report.write.mode("overwrite").parquet(path)
+    for used in (split, balanced):
+        used.unpersist()
     return spark.read.parquet(path)
 
 
@@ -191,7 +107,7 @@ def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
         run_experiment(corpus, kind).filter(F.col("class") == "Relevant").select(
             F.lit(kind).alias("features"), "model", "precision", "recall", "f1"
         )
-        for kind in FEATURE_KINDS
+        for kind in KINDS
     ]
     allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
     # Eighteen rows: a window without partition is fine here.
@@ -221,59 +137,46 @@ def experiment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     root = run_dir(spark, "experiment_reports")
     reports = []
-    for kind in FEATURE_KINDS:
+    for kind in KINDS:
         run_experiment(corpus, kind, out=join_path(root, kind))
         reports.append(read_reports(spark, join_path(root, kind)).select(F.lit(kind).alias("features"), "*"))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named properties of each model fitted by the unigram-count experiment."""
-    corpus = Corpus(spark, data_dir)
-    split = sampling.train_test_split(corpus.classified.select("doc_id", "label"))
-    train = split.filter(F.col("split") == "train").select("doc_id", "label")
-    test = split.filter(F.col("split") == "test").select("doc_id", "label")
-    balanced = sampling.undersample_majority(train)
+    """Named properties of each model that the unigram-count experiment saved."""
     out = run_dir(spark, "model_summary")
-    prepared = prepare(corpus, "tf", balanced, test)
-    fit_and_predict(prepared, balanced, test, out)
-    text = spark.read.text(join_path(out, "model_summary")).first()["value"]
-    rows = [(m, k, v) for m, props in json.loads(text).items() for k, v in props.items()]
+    run_experiment(Corpus(spark, data_dir), "tf", out=out)
+    rows = Committee.load(spark, join_path(out, "models")).summary()
     return spark.createDataFrame(rows, "model string, property string, value string")
 
 
-def _unigram_sets(corpus: Corpus) -> tuple[DataFrame, DataFrame, Prepared]:
-    """Balanced training rows, test rows and their unigram-count features."""
-    balanced, test = corpus.balanced, corpus.test
-    return balanced, test, prepare(corpus, "tf", balanced, test)
+def _unigram_sets(corpus: Corpus, job: str) -> Prepared:
+    """Unigram-count features of the balanced training posts and the test posts."""
+    return Prepared(corpus, "tf", sampling.at_most(corpus.balanced), corpus.test, run_dir(corpus.spark, job))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse unigram-count vectors over the training vocabulary, with split and label.
 
     This is the layout every MLlib learner here consumes: ``features`` is a
-    sparse vector whose index i counts the i-th training term in code-point
-    order; ``n_terms`` is the vocabulary size. doc_id is carried, never a feature.
+    sparse vector whose index i counts the training term of rank i + 1, the most
+    widespread first; ``n_terms`` is the vocabulary size. doc_id is carried, never a feature.
     """
-    corpus = Corpus(spark, data_dir)
-    balanced, test, prepared = _unigram_sets(corpus)
-    train_rows = prepared.train_vectors.select("doc_id", F.lit("train").alias("split"), "label", "features")
-    test_rows = prepared.test_vectors.select("doc_id", F.lit("test").alias("split"), "label", "features")
-    return train_rows.unionByName(test_rows).withColumn("n_terms", F.lit(len(prepared.vocab)).cast("int"))
+    prepared = _unigram_sets(Corpus(spark, data_dir), "feature_vectors")
+    train = prepared.train.select("doc_id", F.lit("train").alias("split"), "label", "features")
+    test = prepared.test.select("doc_id", F.lit("test").alias("split"), "label", "features")
+    return train.unionByName(test).withColumn("n_terms", F.lit(prepared.space.n_terms))
 
 
 def single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``(doc_id, actual, predicted, confidence)`` of one learner on unigram counts."""
-    corpus = Corpus(spark, data_dir)
-    balanced, test, prepared = _unigram_sets(corpus)
-    if name == "slda":
-        pred = models.StabilisedLDA.fit(prepared.train_vectors, prepared.vocab).predict(prepared.weights, test, value="w")
+    prepared = _unigram_sets(Corpus(spark, data_dir), f"{name}_classifier")
+    if name in MLLIB:
+        pred = models.predict_mllib(models.fit_mllib(name, prepared.train), prepared.test)
     else:
-        pred = models.predict_mllib(models.fit_mllib(name, prepared.train_vectors), prepared.test_vectors)
-    # Posts without any training term still get a row: learners see an empty vector.
-    return test.select("doc_id", F.col("label").alias("actual")).join(pred, "doc_id", "left").select(
-        "doc_id", "actual", "predicted", "confidence"
-    )
+        pred = models.StabilisedLDA.fit(prepared.train).predict(prepared.weights, prepared.test)
+    return prepared.test.select("doc_id", F.col("label").alias("actual")).join(pred, "doc_id")
 
 
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,12 +196,12 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_class_weights(spark: SparkSession, data_dir: str, weights: tuple[int, ...] = (1, 10)) -> DataFrame:
     """Test metrics of the classification tree when a relevant training post counts once and ten times."""
-    _, test, prepared = _unigram_sets(Corpus(spark, data_dir))
-    actual = test.select("doc_id", F.col("label").alias("actual"))
+    prepared = _unigram_sets(Corpus(spark, data_dir), "tree_class_weights")
+    actual = prepared.test.select("doc_id", F.col("label").alias("actual"))
     reports = []
     for weight in weights:
-        tree = models.fit_mllib("tree", prepared.train_vectors, weight)
-        counts = metrics.confusion_counts(models.predict_mllib(tree, prepared.test_vectors).join(actual, "doc_id"))
+        tree = models.fit_mllib("tree", prepared.train, weight)
+        counts = metrics.confusion_counts(models.predict_mllib(tree, prepared.test).join(actual, "doc_id"))
         report = metrics.class_metrics(counts).select(*metrics.EXPERIMENT_COLUMNS)
         reports.append(report.select(F.lit(weight).alias("relevant_weight"), "*"))
     return reduce(DataFrame.unionByName, reports)

@@ -7,7 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postsieve.operators import models
+from postsieve.operators import models, sampling
+from postsieve.operators.committee import MEMBERS, Committee, by_member
+from postsieve.operators.vectors import FeatureSpace
+from postsieve.session import run_dir
 
 # Made-up posts: three marker words per class and shared filler words.
 MARKERS = {0: ["traffic", "concert", "football"], 1: ["wheeze", "inhaler", "cough"]}
@@ -24,17 +27,28 @@ def _posts(n_per_class, seed):
     return rows
 
 
+def features_of(spark, train, *others):
+    """The feature space of ``train``, then the cells and vectors of each table of term lists."""
+    counts = [df.select("doc_id", F.explode("terms").alias("term")).groupBy("doc_id", "term") for df in (train, *others)]
+    counts = [c.agg(F.count(F.lit(1)).alias("tf")) for c in counts]
+    folder = run_dir(spark, "test_models")
+    space = FeatureSpace.fit("tf", counts[0], train.count(), folder)
+    cells = [space.weights(c) for c in counts]
+    sets = zip(cells, (train, *others))
+    return space, [(c, space.save_vectors(c, df.drop("terms"), f"{folder}/{i}")) for i, (c, df) in enumerate(sets)]
+
+
 @pytest.fixture(scope="module")
 def separable(spark):
     train = spark.createDataFrame(_posts(40, 1), "doc_id bigint, label int, terms array<string>")
     test = spark.createDataFrame(_posts(10, 2), "doc_id bigint, label int, terms array<string>")
-    vocab = sorted(set(FILLER) | {w for ws in MARKERS.values() for w in ws})
-    return models.vectorize(train, vocab), models.vectorize(test, vocab), vocab, test
+    space, sets = features_of(spark, train, test)
+    return space, *sets
 
 
 @pytest.mark.parametrize("name", ["svm", "random_forest", "tree", "maxent"])
 def test_mllib_learners_separate(spark, separable, name):
-    train, test, _, _ = separable
+    _, (_, train), (_, test) = separable
     model = models.fit_mllib(name, train)
     for rows in (train, test):
         pred = models.predict_mllib(model, rows).join(rows.select("doc_id", "label"), "doc_id")
@@ -49,23 +63,51 @@ def test_stabilised_lda_uses_every_term(spark, n_noise):
     """One term separates the classes; thousands of others are in one post each."""
     noise = [f"noise{i}" for i in range(n_noise)]
     rows = [(i, i % 3 // 2, ["marker"] * (i % 3 == 2) + noise[i * 40 : i * 40 + 40]) for i in range(60)]
-    vocab = ["marker", *noise]
-    train = models.vectorize(spark.createDataFrame(rows, "doc_id bigint, label int, terms array<string>"), vocab)
-    lda = models.StabilisedLDA.fit(train, vocab)
-    cells = spark.createDataFrame([(i, t, 1.0) for i, _, terms in rows for t in terms], "doc_id long, term string, tf double")
+    train = spark.createDataFrame(rows, "doc_id bigint, label int, terms array<string>")
+    space, [(cells, vectors)] = features_of(spark, train)
+    lda = models.StabilisedLDA.fit(vectors)
     got = {r.doc_id: r.predicted for r in lda.predict(cells, train.select("doc_id")).collect()}
-    assert lda.n_features == 1 + min(n_noise, 2400)
+    assert lda.n_features == space.n_terms == 1 + min(n_noise, 2400)
     if not n_noise:
         assert got == {i: label for i, label, _ in rows}
 
 
 def test_stabilised_lda_separates(spark, separable):
-    train, _, vocab, test_terms = separable
-    lda = models.StabilisedLDA.fit(train, vocab)
-    cells = test_terms.select("doc_id", F.explode("terms").alias("term")).groupBy("doc_id", "term").agg(
-        F.count(F.lit(1)).cast("double").alias("tf")
-    )
-    pred = lda.predict(cells, test_terms.select("doc_id")).join(test_terms.select("doc_id", "label"), "doc_id")
+    space, (_, train), (cells, test) = separable
+    lda = models.StabilisedLDA.fit(train)
+    pred = lda.predict(cells, test.select("doc_id")).join(test.select("doc_id", "label"), "doc_id")
     assert pred.count() == 20
     assert pred.filter(F.col("predicted") != F.col("label")).count() == 0
-    assert lda.n_components >= 1 and lda.n_features <= len(vocab)
+    assert lda.n_components >= 1 and lda.n_features <= space.n_terms
+
+
+def test_saved_committee_labels_as_before_in_a_new_session(spark, separable):
+    space, (train_cells, train), (cells, test) = separable
+    folder = run_dir(spark, "test_committee")
+    fitted = Committee.fit(space, train_cells, train)
+    same_space = FeatureSpace.fit("tf", train_cells.withColumn("tf", F.col("w").cast("long")), train.count(), folder)
+    before = sorted(by_member(fitted.label(cells, test)).collect())
+    Committee(same_space, fitted.members).save(folder)
+    loaded = Committee.load(spark.newSession(), folder)
+    assert sorted(by_member(loaded.label(cells, test)).collect()) == before and len(before) == 20 * len(MEMBERS)
+    truth = {r.doc_id: r.label for r in test.collect()}
+    assert all(r.predicted == truth[r.doc_id] for r in before)
+    about = {(m, p): v for m, p, v in loaded.summary()}
+    assert about["naive_bayes", "classes"] == about["tree", "classes"] == "2" and about["random_forest", "trees"] == "200"
+    assert about["naive_bayes", "terms"] == about["svm", "features"] == str(space.n_terms)
+
+
+def test_vectors_hold_every_known_cell(spark, separable):
+    space, *sets = separable
+    for cells, vectors in sets:
+        expected = {(r.doc_id, r["rank"] - 1, r.w) for r in cells.collect()}
+        rows = vectors.collect()
+        got = {(r.doc_id, int(i), v) for r in rows for i, v in zip(r.features.indices, r.features.values)}
+        assert got == expected and all(r.features.size == space.n_terms for r in rows)
+
+
+def test_training_posts_are_limited_by_hash(spark):
+    rows = spark.range(50).withColumnRenamed("id", "doc_id")
+    kept = {r.doc_id for r in sampling.at_most(rows, 20).collect()}
+    assert len(kept) == 20 and kept == {r.doc_id for r in sampling.at_most(rows.repartition(7), 20).collect()}
+    assert sampling.at_most(rows, 50).count() == 50

@@ -18,8 +18,9 @@ from postsieve.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic or poor than good."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    graded = quality.grade_documents(docs, quality.train(quality.labelled(docs, labels)))
-    return graded.filter(F.col("top_probability") >= jobs.LEAST_TOP_PROBABILITY).select(*docs.columns)
+    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    graded = quality.grade_documents(rows, quality.train(quality.labelled(docs, labels)))
+    return graded.filter(F.col("top_probability") >= jobs.LEAST_TOP_PROBABILITY).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsieve.llm.store import Workspace
@@ -75,7 +75,7 @@ def _quotas(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
     ship_package(cells.sparkSession)
 
     def by_source(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_source", na_position="last", key=lambda s: s.map(lambda x: x and x.encode()))
+        frame = frame.sort_values("_source", na_position="last", key=lambda s: s.map(lambda x: None if x is None else x.encode()))
         weight = np.resize(np.array(weights, float), len(frame))
         sizes = frame["_source_size"].to_numpy()
         frame["_target"] = shares(sizes, weight)
@@ -99,11 +99,12 @@ def _quotas(cells: DataFrame, weights: Sequence[float]) -> DataFrame:
     return joined.groupBy("_source").applyInPandas(by_shard, schema)
 
 
-def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    """``docs`` with ``_order, _size, _source, _shard``."""
+def _sized(docs: DataFrame, seed: int, *kept: Column) -> DataFrame:
+    """``doc_id, _order, _size, _source, _shard`` of ``docs``, and the columns ``kept``."""
     order = F.xxhash64(F.lit(seed), "doc_id")
     return docs.select(
-        "*",
+        *kept,
+        "doc_id",
         order.alias("_order"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("_size"),
         F.col("source").cast("string").alias("_source"),
@@ -135,7 +136,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> Dat
     text has no words, and documents without words take none.
     """
     columns = {"_size": "size", "_source_size": "source_size", "_target": "target", "_taken": "taken"}
-    sized = _sized(docs.select("doc_id", "text", "source"), seed)
+    sized = _sized(docs, seed)
     return _taken(sized, _quotas_of(sized, weights)).select(
         "doc_id", *(F.col(old).alias(new) for old, new in columns.items())
     )
@@ -173,14 +174,14 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], seed: int = 0) ->
     Documents without words cost nothing and stay once.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    sized = _sized(docs, seed)
-    quotas = work.keep(_quotas_of(sized, weights))
-    narrow = _taken(sized.select("doc_id", "_order", "_size", "_source", "_shard"), quotas)
-    whole = work.keep(_completed(narrow, seed)).withColumnsRenamed({"_s": "_s2", "_h": "_h2"})
+    narrow = _sized(docs, seed)
+    quotas = work.keep(_quotas_of(narrow, weights))
+    whole = work.keep(_completed(_taken(narrow, quotas), seed)).withColumnsRenamed({"_s": "_s2", "_h": "_h2"})
     same = F.col("_s").eqNullSafe(F.col("_s2")) & (F.col("_h") == F.col("_h2"))
-    drawn = _taken(sized, quotas.join(whole, same, "left"))
+    # The rows travel as one column, so that none of theirs clashes with those above.
+    rows = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    drawn = _taken(_sized(docs, seed, rows), quotas.join(whole, same, "left"))
     part = (F.col("_whole") & (F.col("_taken") % F.col("_size") > 0)).cast("int")
     copies = F.floor(F.col("_taken") / F.col("_size")) + F.coalesce(part, F.lit(0))
     copies = F.when(F.col("_size") == 0, 1).otherwise(copies.cast("int"))
-    drawn = drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-    return drawn.select(*(F.col(f"`{c}`") for c in docs.columns))
+    return drawn.select(F.explode(F.array_repeat("_row", copies)).alias("_row")).select("_row.*")

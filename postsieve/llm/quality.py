@@ -17,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postsieve.llm.words import hashed_words, lists, map_slices, mixed, text_bytes
 
 BUCKETS = 2**20
 SAMPLE = 12_000
+GRADES = 3
 SHAPE_WEIGHT = 8.0
 LEAST_TEXTS = 12  # features of fewer sampled texts would only be learnt by heart
 
@@ -82,16 +84,20 @@ class GradeModel:
 
 
 def fit(
-    rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, epochs: int = 25, rate: float = 0.1, decay: float = 3e-3
+    rows: list[tuple[np.ndarray, np.ndarray]],
+    grades: np.ndarray,
+    levels: int = GRADES - 1,
+    epochs: int = 25,
+    rate: float = 0.1,
+    decay: float = 3e-3,
 ) -> GradeModel:
     """Fit by adaptive gradient steps over small batches in a fixed order.
 
-    ``rows`` has the buckets and values of each text, ``grades`` its grade from 0. Thresholds are
-    kept in order by learning the gaps between them.
+    ``rows`` has the buckets and values of each text, ``grades`` its grade from 0 to ``levels``, whether
+    or not every grade occurs. Thresholds are kept in order by learning the gaps between them.
     """
-    levels = int(grades.max()) if len(grades) else 1
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6)
-    thresholds, moved = np.linspace(-1, 1, max(levels, 1)), np.full(max(levels, 1), 1e-6)
+    thresholds, moved = np.linspace(-1, 1, levels), np.full(levels, 1e-6)
     rng, step = np.random.default_rng(7), 64
     texts = np.bincount(np.concatenate([b for b, _ in rows]), minlength=BUCKETS) if rows else seen
     least = min(LEAST_TEXTS, 1 + len(rows) // 200)  # small samples have few texts of anything
@@ -164,7 +170,7 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``top_probability``, that of the highest grade.
 
     A null text is empty. A text without words has no features, so it gets the grade that the
-    thresholds alone give.
+    thresholds alone give. Columns of ``docs`` with the names of the two new ones are replaced.
     """
     docs = docs.drop("expected_grade", "top_probability")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -177,5 +183,5 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
             names=[*names, "expected_grade", "top_probability"],
         )
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return map_slices(docs, step, f"{fields}, expected_grade double, top_probability double")
+    schema = StructType(docs.schema.fields).add("expected_grade", "double").add("top_probability", "double")
+    return map_slices(docs, step, schema)

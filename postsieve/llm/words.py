@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from postsieve.session import ship_package
 
@@ -111,7 +112,7 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
 
 
 def map_slices(
-    df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text"
+    df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, text: str = "text"
 ) -> DataFrame:
     """Apply ``step`` to slices of ``df`` in which column ``text`` has a bounded size."""
     ship_package(df.sparkSession)

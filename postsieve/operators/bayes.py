@@ -26,9 +26,12 @@ SD_FLOOR = 0.03
 Z_LIMIT = 38.57
 HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 CLASSES = (0, 1)
-# Statistics tables up to this many rows are broadcast to the scoring join;
+# The log density at 0 of a term that no training post of the class holds.
+ABSENT = -math.log(SD_FLOOR) - HALF_LOG_2PI
+# Statistics tables up to this size are broadcast to the scoring join;
 # larger vocabularies fall back to a shuffle join with adaptive skew handling.
-MAX_BROADCAST_TERMS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+ROW_BYTES = 80
 
 STATS_COLUMNS = ["label", "term", "n_docs", "prior", "mean", "sd"]
 WIDE_SUM_COLUMNS = ("s1_0", "s2_0", "s1_1", "s2_1")
@@ -111,9 +114,14 @@ def wide_terms(stats: DataFrame) -> tuple[DataFrame, dict[int, float]]:
     return _wide(stats)
 
 
-def _sized_join(cells: DataFrame, per_term: DataFrame, n_terms: int | None = None, how: str = "inner") -> DataFrame:
-    n_terms = per_term.count() if n_terms is None else n_terms
-    side = F.broadcast(per_term) if n_terms <= MAX_BROADCAST_TERMS else per_term
+def table_bytes(per_term: DataFrame) -> int:
+    """About how much memory a table of statistics per term takes."""
+    return per_term.agg(F.sum(F.octet_length("term") + ROW_BYTES)).first()[0] or 0
+
+
+def _sized_join(cells: DataFrame, per_term: DataFrame, n_bytes: int | None = None, how: str = "inner") -> DataFrame:
+    n_bytes = table_bytes(per_term) if n_bytes is None else n_bytes
+    side = F.broadcast(per_term) if n_bytes <= MAX_BROADCAST_BYTES else per_term
     return cells.join(side, "term", how)
 
 
@@ -165,11 +173,20 @@ def scores_from_terms(
     weights: DataFrame,
     docs: DataFrame,
     value: str = "tf",
-    n_terms: int | None = None,
+    n_bytes: int | None = None,
+    all_known: bool = False,
 ) -> DataFrame:
-    """Scores from per-term ``mean_c, sd_c, g0_c`` columns and the class constants."""
+    """Scores from per-term ``mean_c, sd_c, g0_c`` columns and the class constants.
+
+    Terms that ``per_term`` lacks are ignored or, with ``all_known``, are terms that no training post
+    holds. ``n_bytes`` is the size of ``per_term`` where it is known.
+    """
     cells = weights.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sums = _summed_corrections(_sized_join(cells, per_term, n_terms), value)
+    joined = _sized_join(cells, per_term, n_bytes, "left" if all_known else "inner")
+    if all_known:
+        absent = {"mean": 0.0, "sd": SD_FLOOR, "g0": ABSENT}
+        joined = joined.na.fill({f"{name}_{c}": value for name, value in absent.items() for c in CLASSES})
+    sums = _summed_corrections(joined, value)
     return _with_constants(docs.select("doc_id").join(sums, "doc_id", "left"), consts)
 
 
@@ -248,16 +265,19 @@ def class_constants(sizes: dict[int, int], g0_sums) -> dict[int, float]:
     return {c: math.log(sizes[c] / total) + float(g0_sums[f"g{c}"] or 0.0) for c in present}
 
 
-def terms_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, dict[int, float]]:
+def terms_from_wide_sums(
+    state: DataFrame, sizes: dict[int, int], n_terms: int | None = None
+) -> tuple[DataFrame, dict[int, float]]:
     """Per-term ``mean_c, sd_c, g0_c`` from a wide sums table, and the class constants.
 
     A narrow projection of the state (no shuffle) plus one aggregation for the
-    constants; classes without rows are left out of the constants.
+    constants; classes without rows are left out of the constants. ``n_terms`` is the size of the
+    vocabulary where ``state`` leaves out the terms that no training post holds.
     """
     per_term = per_term_from_wide_sums(state, sizes)
-    aggs = constant_aggregates(sizes)
-    g0_sums = state.agg(*aggs).first() if aggs else {}
-    return per_term, class_constants(sizes, g0_sums)
+    sums = state.agg(F.count(F.lit(1)).alias("n"), *constant_aggregates(sizes)).first().asDict()
+    left_out = 0 if n_terms is None else n_terms - sums.pop("n")
+    return per_term, class_constants(sizes, {g: (v or 0.0) + left_out * ABSENT for g, v in sums.items()})
 
 
 def statistics_from_wide_sums(state: DataFrame, sizes: dict[int, int]) -> DataFrame:

@@ -17,9 +17,6 @@ from postsieve.session import join_path, run_dir
 from postsieve.sources import store
 from postsieve.sources.tables import LABELED_POSTS_SCHEMA, POOL_POSTS_SCHEMA, read_csv_export
 
-# Distinct posting clients of positive posts are broadcast up to this many.
-MAX_BROADCAST_SOURCES = 1_000_000
-
 
 def ingest_labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate labels, collapse verbatim copies and write the labelled-post table.
@@ -87,9 +84,8 @@ def _positive_sources(classified: DataFrame) -> DataFrame:
 def reliable_sources(classified: DataFrame) -> DataFrame:
     """All positives, and negatives whose client also posted a positive (null matches null)."""
     sources = _positive_sources(classified)
-    side = F.broadcast(sources) if sources.count() <= MAX_BROADCAST_SOURCES else sources
     negatives = classified.filter(F.col("label") == 0)
-    kept = negatives.join(side, negatives["source"].eqNullSafe(side["_src"]), "left_semi")
+    kept = negatives.join(sources, negatives["source"].eqNullSafe(sources["_src"]), "left_semi")
     return classified.filter(F.col("label") == 1).unionByName(kept)
 
 

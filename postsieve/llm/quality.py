@@ -183,5 +183,5 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
             names=[*names, "expected_grade", "top_probability"],
         )
 
-    schema = StructType(docs.schema.fields).add("expected_grade", "double").add("top_probability", "double")
+    schema = StructType([*docs.schema.fields]).add("expected_grade", "double").add("top_probability", "double")
     return map_slices(docs, step, schema)

@@ -74,5 +74,5 @@ class FeatureSpace:
         )
         rows = docs.join(gathered, "doc_id", "left").select(*docs.columns, vector.alias("features"))
         rows.write.mode("overwrite").parquet(path)
-        schema = StructType(docs.schema.fields).add("features", VectorUDT())
+        schema = StructType([*docs.schema.fields]).add("features", VectorUDT())
         return docs.sparkSession.read.schema(schema).parquet(path)

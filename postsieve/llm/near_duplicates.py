@@ -18,13 +18,17 @@ A tile of many near copies isn't compared pair by pair. All members are compared
 head, the document that shares most tiles. Two members that both link with the head are connected.
 If a member X doesn't link with the head H, then another member Y can link with X only if X also has
 more than about half of the n-grams in which Y differs from H. So X and Y meet again through those
-few n-grams, which are rare by nature, and no link is lost. Small bitmaps of what sets X and Y apart
-from H bound their overlap once more as they meet.
+few n-grams, and no link is lost. Small bitmaps of what sets X and Y apart from H bound their overlap
+once more as they meet. Where many such members share an n-gram, as copies of a second template do, they
+are a crowd of their own: it gets a head that all are compared with, and so on. Comparisons thus grow
+with the number of documents, not with its square. What is left of a crowd after ``MAX_HEADS`` heads
+meets directly.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ BAND_RATIO = 1.6
 MAX_SLICES = 48
 BITMAP_LONGS = 16
 OUTLINE_LONGS = 4
+CROWD = 24
+MAX_HEADS = 16
 # An n-gram is kept as a 52-bit hash, which leaves 12 bits for the row in a slice of a batch.
 HASH_BITS = 52
 _MASK = np.uint64(2**HASH_BITS - 1)
@@ -186,6 +192,7 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
     shared = (counts * scale - (100 - rule.percent) * (sizes[1] - sizes[0])) // (2 * scale)
     return pa.record_batch(
         {
+            "crowd": batch.column("crowd"),
             "a": batch.column("a"),
             "b": batch.column("b"),
             "linked": pa.array(linked),
@@ -198,10 +205,10 @@ def _compared(batch: pa.RecordBatch, rule: Rule) -> pa.RecordBatch:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
-    """``(a, b, linked, size, enough, differs, outline)`` for ``pairs`` of ``a, b, crowded``."""
+    """``(crowd, a, b, linked, size, enough, differs, outline)`` for ``pairs`` of ``crowd, a, b, crowded``."""
     for name in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")), name)
-    schema = "a long, b long, linked boolean, size long, enough int, differs array<long>, outline array<long>"
+    schema = "crowd long, a long, b long, linked boolean, size long, enough int, differs array<long>, outline array<long>"
     return map_slices(pairs, lambda batch: _compared(batch, rule), schema, "text_a")
 
 
@@ -224,7 +231,52 @@ def _possible(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     most = _overlap_bound("n_shingles_a", "bitmap_a", "n_shingles_b", "bitmap_b")
     total = F.col("n_shingles_a") + F.col("n_shingles_b")
     likely = F.col("crowded") | ((100 + rule.percent) * most >= rule.percent * total)
-    return pairs.filter(likely).select("a", "b", "crowded").distinct()
+    return pairs.filter(likely).select("crowd", "a", "b", "crowded").distinct()
+
+
+def _lookup(rows: DataFrame, name: str, grams: Column) -> DataFrame:
+    """One row for each of ``grams``, by which a member of a crowd is to meet others."""
+    columns = [F.col(c).alias(f"{c}_{name}") for c in ("size", "linked", "outline")]
+    columns += [F.col("b").alias(name), F.size("differs").alias(f"d_{name}")]
+    return rows.select("crowd", *columns, F.posexplode(grams).alias(f"at_{name}", "gram"))
+
+
+def _met(strays: DataFrame, others: DataFrame, rule: Rule) -> DataFrame:
+    """``(a, b)``: members that share an n-gram in which they differ from their head, and may link."""
+    # To link, two texts must share so many of these n-grams that the first one that they share
+    # stands early in both lists.
+    scale = 100 + rule.percent
+    needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (size_stray + size_other)")
+    early = F.expr("2 * least(d_stray - at_stray, d_other - at_other)") * scale
+    once = F.expr("stray <> other AND (linked_other OR stray < other)")
+    likely = needed <= 2 * scale * _overlap_bound("d_stray", "outline_stray", "d_other", "outline_other")
+    met = strays.join(others, ["crowd", "gram"]).filter(once & (needed <= early) & likely)
+    return met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b"))
+
+
+def _crowds(strays: DataFrame, others: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(crowd, gram)``: the n-grams by which more than ``CROWD`` strays would meet as many others."""
+    large = rows.filter("NOT linked").groupBy("crowd").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD)
+    both = strays.select("crowd", "gram", F.lit(1).alias("is_stray")).union(others.select("crowd", "gram", F.lit(0)))
+    sizes = both.join(large.select("crowd"), "crowd").groupBy("crowd", "gram").agg(
+        F.sum("is_stray").alias("n_strays"), F.count(F.lit(1)).alias("n")
+    )
+    return sizes.filter((F.col("n_strays") > CROWD) & (F.col("n") - F.col("n_strays") > CROWD)).select("crowd", "gram")
+
+
+def _headed(strays: DataFrame, others: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs of each crowd's new head, the stray that shares most n-grams with others, and its members.
+
+    A head leaves its crowd, so crowds shrink from round to round.
+    """
+    found = strays.select("crowd", "gram", F.col("stray").alias("b")).join(crowds, ["crowd", "gram"])
+    company = found.groupBy("crowd", "b").agg(F.count(F.lit(1)).alias("company"))
+    heads = found.join(company, ["crowd", "b"]).groupBy("crowd", "gram").agg(
+        F.max(F.struct("company", (-F.col("b")).alias("id"))).alias("head")
+    )
+    members = found.union(others.select("crowd", "gram", F.col("other").alias("b")))
+    pairs = members.join(heads.select("crowd", "gram", (-F.col("head.id")).alias("a")), ["crowd", "gram"]).filter("a <> b")
+    return pairs.select(F.xxhash64("crowd", "a").alias("crowd"), "a", "b", F.lit(True).alias("crowded")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -253,36 +305,33 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     texts = work.keep(docs.join(tiles.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     company = tiles.groupBy("doc_id").agg(F.sum("n").alias("company"))
-    heads = tiles.join(company, "doc_id").groupBy("tile").agg(
+    first_heads = tiles.join(company, "doc_id").groupBy("tile").agg(
         F.max(F.struct("company", (-F.col("doc_id")).alias("id"))).alias("head")
     )
-    pairs = tiles.join(heads.select("tile", (-F.col("head.id")).alias("a")), "tile").filter("a <> doc_id")
+    pairs = tiles.join(first_heads.select("tile", (-F.col("head.id")).alias("a")), "tile").filter("a <> doc_id")
     pairs = pairs.groupBy("a", F.col("doc_id").alias("b")).agg((F.max("n") > 2).alias("crowded"))
-    with_head = work.keep(_compare(_possible(pairs, sets, rule), texts, rule))
-
-    def lookup(rows: DataFrame, name: str, grams) -> DataFrame:
-        columns = [F.col(c).alias(f"{c}_{name}") for c in ("size", "linked", "outline")]
-        columns += [F.col("b").alias(name), F.size("differs").alias(f"d_{name}")]
-        return rows.select("a", *columns, F.posexplode(grams).alias(f"at_{name}", "gram"))
+    pairs = _possible(pairs.withColumn("crowd", F.col("a")), sets, rule)
 
     # Two linked texts differ in at most ``apart`` n-grams, so the first one that they share in
     # these lists has fewer than that before it.
     apart = F.floor(F.col("size") * (100 - rule.percent) / rule.percent).cast("int") + 1
-    strays = lookup(with_head.filter("NOT linked"), "stray", F.slice("differs", 1, apart))
-    others = lookup(with_head, "other", F.slice("differs", 1, F.least("enough", apart)))
-    # To link, two texts must share so many of these n-grams that the first one that they share
-    # stands early in both lists.
-    scale = 100 + rule.percent
-    needed = F.expr(f"(d_stray + d_other) * {scale} - {100 - rule.percent} * (size_stray + size_other)")
-    early = F.expr("2 * least(d_stray - at_stray, d_other - at_other)") * scale
-    once = F.expr("stray <> other AND (linked_other OR stray < other)")
-    likely = needed <= 2 * scale * _overlap_bound("d_stray", "outline_stray", "d_other", "outline_other")
-    met = strays.join(others, ["a", "gram"]).filter(once & (needed <= early) & likely)
-    met = met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b")).distinct()
-    among = _compare(_possible(met.withColumn("crowded", F.lit(False)), sets, rule), texts, rule)
-
-    links = with_head.filter("linked").select("a", "b").union(among.filter("linked").select("a", "b"))
-    found = components(links.union(equal.select("first", "doc_id")), work)
+    links, met, heads = equal.select("first", "doc_id"), [], 0
+    while pairs is not None:
+        with_head = work.keep(_compare(pairs, texts, rule))
+        links = links.union(with_head.filter("linked").select("a", "b"))
+        strays = _lookup(with_head.filter("NOT linked"), "stray", F.slice("differs", 1, apart))
+        others = _lookup(with_head, "other", F.slice("differs", 1, F.least("enough", apart)))
+        pairs, heads = None, heads + 1
+        if heads < MAX_HEADS:
+            crowds = work.keep(_crowds(strays, others, with_head))
+            if not crowds.isEmpty():
+                pairs = _headed(strays, others, crowds)
+                strays = strays.join(crowds, ["crowd", "gram"], "left_anti")
+        met.append(_met(strays, others, rule))
+    single = reduce(DataFrame.union, met).distinct().select(F.col("a").alias("crowd"), "a", "b", F.lit(False).alias("crowded"))
+    among = _compare(_possible(single, sets, rule), texts, rule)
+    links = links.union(among.filter("linked").select("a", "b"))
+    found = components(links, work)
     return (
         sets.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -4,6 +4,7 @@ import random
 import pytest
 from helpers_llm import documents, fold, prose, words
 
+from postsieve.llm import near_duplicates
 from postsieve.llm.near_duplicates import Rule, near_duplicate_classes
 
 
@@ -93,6 +94,32 @@ def test_copies_of_one_text_with_few_and_many_edits(spark):
         assert classes(documents(spark, texts), rule) == expected
 
 
+def test_copies_of_similar_templates_meet_heads_not_each_other(spark, monkeypatch):
+    """Templates share most words without linking. Twice the copies make about twice the comparisons."""
+    compared = []
+
+    def counting(pairs, texts, rule, compare=near_duplicates._compare):
+        pairs = pairs.cache()
+        compared[-1] += pairs.count()
+        return compare(pairs, texts, rule)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    rng, rule = random.Random(6), Rule(words=4, percent=85)
+    base = prose(rng, 300, 5000).split()
+    templates = [base[:210] + prose(rng, 90, 5000).split() for _ in range(3)]
+    for copies in (100, 200):
+        texts = []
+        for i in range(3 * copies):
+            copy = list(templates[i % 3])
+            copy[rng.randrange(len(copy))] = f"edit{i}"
+            texts.append(" ".join(copy))
+        compared.append(0)
+        expected = brute_force(list(enumerate(texts)), rule)
+        assert len({c for _, c in expected.values()}) == 3
+        assert classes(documents(spark, texts), rule) == expected
+    assert compared[0] < 30 * 300 and compared[1] < 2.5 * compared[0]
+
+
 def test_empty_table_and_odd_keys(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (7, "A b c"), (7, "other words here")]

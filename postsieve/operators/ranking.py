@@ -30,22 +30,25 @@ def default_buckets(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def positions(df: DataFrame, order_cols: list[str], bucket: Column, name: str = "position") -> DataFrame:
+def positions(
+    df: DataFrame, order_cols: list[str], bucket: Column, name: str = "position", within: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_cols`` order.
 
     ``bucket`` must be monotone in that order: every row of a lower bucket sorts
-    before every row of a higher one. ``order_cols`` must be unique per row.
+    before every row of a higher one. ``order_cols`` must be unique per row. Positions start anew for
+    each value of the columns ``within``, of which there must be few and none null.
     """
     keyed = df.withColumn("_bucket", bucket)
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*within, "_bucket").orderBy(*order_cols)))
     # Bucket sizes from a partial count of the input: one row per task and
     # bucket reaches the shuffle, and the ranking window runs only once.
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy(*within, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: a bounded table, so a window without partition is cheap here.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    before = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*within, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_bucket")
+        local.join(F.broadcast(offsets), [*within, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_bucket", "_local", "_offset")
     )
@@ -58,8 +61,10 @@ def positions_by_hash(df: DataFrame, key: str, seed: int, name: str = "position"
     return positions(with_hash, ["_hash", key], bucket, name).drop("_hash")
 
 
-def positions_by_key(df: DataFrame, key: str, name: str = "position", n_buckets: int | None = None) -> DataFrame:
-    """Positions in ascending order of a unique numeric ``key``.
+def positions_by_key(
+    df: DataFrame, key: str, name: str = "position", n_buckets: int | None = None, within: tuple[str, ...] = ()
+) -> DataFrame:
+    """Positions in ascending order of a unique numeric ``key``, for each value of ``within`` anew.
 
     Bucket bounds are approximate quantiles of the key, so buckets hold similar
     row counts even when keys are unevenly spread.
@@ -67,17 +72,17 @@ def positions_by_key(df: DataFrame, key: str, name: str = "position", n_buckets:
     spark = df.sparkSession
     n = n_buckets or default_buckets(spark)
     if n <= 1:
-        return positions(df, [key], F.lit(0), name)
+        return positions(df, [key], F.lit(0), name, within)
     probs = [i / n for i in range(1, n)]
     bounds = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("q")).first()["q"]
     splits = sorted({float(b) for b in (bounds or [])})
     if not splits:
-        return positions(df, [key], F.lit(0), name)
+        return positions(df, [key], F.lit(0), name, within)
     bucketizer = Bucketizer(
         splits=[float("-inf"), *splits, float("inf")], inputCol="_key_d", outputCol="_kb", handleInvalid="keep"
     )
     keyed = bucketizer.transform(df.withColumn("_key_d", F.col(key).cast("double")))
-    return positions(keyed, [key], F.col("_kb"), name).drop("_key_d", "_kb")
+    return positions(keyed, [key], F.col("_kb"), name, within).drop("_key_d", "_kb")
 
 
 def positions_in_order(df: DataFrame, keys: list[str], name: str = "position") -> DataFrame:

@@ -28,15 +28,17 @@ from postsieve.sources import store
 
 
 class Prepared:
-    """A feature space fitted to the balanced training posts, and the cells and vectors of both sets."""
+    """A feature space fitted to the training posts, and the cells and vectors of both sets.
 
-    def __init__(self, corpus: Corpus, kind: str, balanced: DataFrame, test: DataFrame, out: str):
-        cells = corpus.labeled_trigram_dtm if kind == "trigram" else corpus.labeled_dtm
-        train = cells.join(balanced.select("doc_id"), "doc_id", "left_semi")
+    ``counts`` has ``(doc_id, term, tf)`` of all posts.
+    """
+
+    def __init__(self, kind: str, counts: DataFrame, balanced: DataFrame, test: DataFrame, out: str):
+        train = counts.join(balanced.select("doc_id"), "doc_id", "left_semi")
         self.space = FeatureSpace.fit(kind, train, balanced.count(), join_path(out, "models"))
         used = balanced.select("doc_id").unionByName(test.select("doc_id"))
-        weights = self.space.weights(cells.join(used, "doc_id", "left_semi"))
-        self.weights = store.roundtrip(corpus.spark, weights, join_path(out, "features"), "cells")
+        weights = self.space.weights(counts.join(used, "doc_id", "left_semi"))
+        self.weights = store.roundtrip(counts.sparkSession, weights, join_path(out, "features"), "cells")
         self.train = self.space.save_vectors(self.weights, balanced, join_path(out, "features", "train"))
         self.test = self.space.save_vectors(self.weights, test, join_path(out, "features", "test"))
 
@@ -64,7 +66,8 @@ def run_experiment(
     out = out or run_dir(spark, name or f"experiment_{kind}")
     table_shape("labeled_posts", corpus.raw_labeled).write.mode("overwrite").parquet(join_path(out, "profile"))
     sampling.class_counts(split, balanced).write.mode("overwrite").parquet(join_path(out, "class_counts"))
-    prepared = Prepared(corpus, kind, balanced, test, out)
+    counts = corpus.labeled_trigram_dtm if kind == "trigram" else corpus.labeled_dtm
+    prepared = Prepared(kind, counts, balanced, test, out)
     committee = Committee.fit(prepared.space, prepared.weights, prepared.train).save(join_path(out, "models"))
     labelled = by_member(committee.label(prepared.weights, prepared.test))
     predictions = store.roundtrip(spark, labelled, out, "predictions")
@@ -153,7 +156,7 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unigram_sets(corpus: Corpus, job: str) -> Prepared:
     """Unigram-count features of the balanced training posts and the test posts."""
-    return Prepared(corpus, "tf", sampling.at_most(corpus.balanced), corpus.test, run_dir(corpus.spark, job))
+    return Prepared("tf", corpus.labeled_dtm, sampling.at_most(corpus.balanced), corpus.test, run_dir(corpus.spark, job))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

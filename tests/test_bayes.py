@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from dense_bayes import dense_scores
 from pyspark.sql import functions as F
 
 from postsieve.operators import bayes, features
@@ -60,28 +61,6 @@ def test_tie_goes_to_class_zero_with_confidence_half(spark):
     assert r["predicted"] == 0 and r["confidence"] == pytest.approx(0.5)
 
 
-def _dense_scores(x_train, y, x_test):
-    out = []
-    classes = sorted(set(y))
-    stats = {}
-    for c in classes:
-        rows = x_train[y == c]
-        n = len(rows)
-        mean = rows.mean(axis=0)
-        var = rows.var(axis=0, ddof=1) if n > 1 else np.zeros(rows.shape[1])
-        sd = np.where((var > 0) & (n > 1), np.sqrt(np.maximum(var, 0)), 0.03)
-        stats[c] = (math.log(n / len(y)), mean, sd)
-    for x in x_test:
-        row = []
-        for c in classes:
-            lp, mean, sd = stats[c]
-            z = (x - mean) / sd
-            g = np.where(np.abs(z) > 38.57, math.log(0.03), -np.log(sd) - 0.5 * math.log(2 * math.pi) - z * z / 2)
-            row.append(lp + g.sum())
-        out.append(row)
-    return np.array(out)
-
-
 def test_sparse_scores_equal_dense_numpy(spark):
     rng = np.random.default_rng(7)
     x = rng.poisson(0.6, size=(60, 12)).astype(float)
@@ -97,7 +76,7 @@ def test_sparse_scores_equal_dense_numpy(spark):
     stats = bayes.fit(cells, labels, vocab=vocab)
     docs = spark.createDataFrame([(int(d),) for d in test], "doc_id bigint")
     got = {r["doc_id"]: (r["score_0"], r["score_1"]) for r in bayes.scores(stats, cells, docs).collect()}
-    want = _dense_scores(x[train], y[train], x[test])
+    want = dense_scores(x[train], y[train], x[test])
     for i, d in enumerate(test):
         assert got[int(d)][0] == pytest.approx(want[i][0], abs=1e-6)
         assert got[int(d)][1] == pytest.approx(want[i][1], abs=1e-6)

@@ -19,10 +19,12 @@ head, the document that shares most tiles. Two members that both link with the h
 If a member X doesn't link with the head H, then another member Y can link with X only if X also has
 more than about half of the n-grams in which Y differs from H. So X and Y meet again through those
 few n-grams, and no link is lost. Small bitmaps of what sets X and Y apart from H bound their overlap
-once more as they meet. Where many such members share an n-gram, as copies of a second template do, they
-are a crowd of their own: it gets a head that all are compared with, and so on. Comparisons thus grow
-with the number of documents, not with its square. What is left of a crowd after ``MAX_HEADS`` heads
-meets directly.
+once more as they meet.
+
+Many members that don't link with the head may well link with each other: copies of a second template.
+So they get a further head, one of them, that only they are compared with. This goes on as long as
+heads find links. Members of different heads meet through the n-grams in which they differ from the
+earlier one of these; only those that link with no head meet among themselves.
 """
 
 from __future__ import annotations
@@ -43,8 +45,12 @@ BAND_RATIO = 1.6
 MAX_SLICES = 48
 BITMAP_LONGS = 16
 OUTLINE_LONGS = 4
+# A crowd gets a further head while more than CROWD members that link with none share an n-gram, at most MAX_HEADS of them,
+# and as long as the last one linked with at least one in LEAST_LINKED of those that it was compared with.
 CROWD = 24
-MAX_HEADS = 16
+MAX_HEADS = 32
+LEAST_LINKED = 32
+VOTES = 8
 # An n-gram is kept as a 52-bit hash, which leaves 12 bits for the row in a slice of a batch.
 HASH_BITS = 52
 _MASK = np.uint64(2**HASH_BITS - 1)
@@ -254,29 +260,19 @@ def _met(strays: DataFrame, others: DataFrame, rule: Rule) -> DataFrame:
     return met.select(F.least("stray", "other").alias("a"), F.greatest("stray", "other").alias("b"))
 
 
-def _crowds(strays: DataFrame, others: DataFrame, rows: DataFrame) -> DataFrame:
-    """``(crowd, gram)``: the n-grams by which more than ``CROWD`` strays would meet as many others."""
-    large = rows.filter("NOT linked").groupBy("crowd").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD)
-    both = strays.select("crowd", "gram", F.lit(1).alias("is_stray")).union(others.select("crowd", "gram", F.lit(0)))
-    sizes = both.join(large.select("crowd"), "crowd").groupBy("crowd", "gram").agg(
-        F.sum("is_stray").alias("n_strays"), F.count(F.lit(1)).alias("n")
-    )
-    return sizes.filter((F.col("n_strays") > CROWD) & (F.col("n") - F.col("n_strays") > CROWD)).select("crowd", "gram")
-
+def _further_heads(with_head: DataFrame, first: bool) -> DataFrame:
+    """``(crowd, head)``: the next head of each crowd that should have one.
 
-def _headed(strays: DataFrame, others: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Pairs of each crowd's new head, the stray that shares most n-grams with others, and its members.
-
-    A head leaves its crowd, so crowds shrink from round to round.
+    Members that don't link with the last head vote for the first few n-grams in which they differ from
+    it. One with the n-gram of most votes becomes the head.
     """
-    found = strays.select("crowd", "gram", F.col("stray").alias("b")).join(crowds, ["crowd", "gram"])
-    company = found.groupBy("crowd", "b").agg(F.count(F.lit(1)).alias("company"))
-    heads = found.join(company, ["crowd", "b"]).groupBy("crowd", "gram").agg(
-        F.max(F.struct("company", (-F.col("b")).alias("id"))).alias("head")
-    )
-    members = found.union(others.select("crowd", "gram", F.col("other").alias("b")))
-    pairs = members.join(heads.select("crowd", "gram", (-F.col("head.id")).alias("a")), ["crowd", "gram"]).filter("a <> b")
-    return pairs.select(F.xxhash64("crowd", "a").alias("crowd"), "a", "b", F.lit(True).alias("crowded")).distinct()
+    free = F.count_if(~F.col("linked")).alias("free")
+    sizes = with_head.groupBy("crowd").agg(free, F.count_if("linked").alias("n_linked"))
+    useful = F.lit(first) | (F.col("n_linked") * LEAST_LINKED >= F.col("free"))
+    votes = with_head.filter("NOT linked").select("crowd", "b", F.explode(F.slice("differs", 1, VOTES)).alias("gram"))
+    shared = votes.groupBy("crowd", "gram").agg(F.count(F.lit(1)).alias("n"), F.min("b").alias("head"))
+    top = shared.groupBy("crowd").agg(F.max(F.struct("n", "gram", "head")).alias("top")).filter(F.col("top.n") > CROWD)
+    return top.join(sizes.filter(useful), "crowd").select("crowd", "top.head")
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -323,10 +319,12 @@ def near_duplicate_classes(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         others = _lookup(with_head, "other", F.slice("differs", 1, F.least("enough", apart)))
         pairs, heads = None, heads + 1
         if heads < MAX_HEADS:
-            crowds = work.keep(_crowds(strays, others, with_head))
-            if not crowds.isEmpty():
-                pairs = _headed(strays, others, crowds)
-                strays = strays.join(crowds, ["crowd", "gram"], "left_anti")
+            further = work.keep(_further_heads(with_head, heads == 1))
+            if not further.isEmpty():
+                free = with_head.filter("NOT linked").join(further, "crowd").filter("b <> head")
+                pairs = free.select("crowd", F.col("head").alias("a"), "b", F.lit(True).alias("crowded"))
+                waiting = others.filter("NOT linked_other").join(further.select("crowd"), "crowd", "left_anti")
+                others = others.filter("linked_other").unionByName(waiting)
         met.append(_met(strays, others, rule))
     single = reduce(DataFrame.union, met).distinct().select(F.col("a").alias("crowd"), "a", "b", F.lit(False).alias("crowded"))
     among = _compare(_possible(single, sets, rule), texts, rule)

@@ -11,7 +11,8 @@
 4. **Fingerprint.** Each of ``SLOTS`` bytes comes from the smallest of all codes under its own hash.
    Two texts agree in a slot as often as they share codes.
 
-To search, fingerprints are banded: texts that agree in all slots of a band are compared.
+To search, fingerprints are banded: texts that agree in all slots of a band are compared. The less alike
+texts may be, the narrower the bands, so that few are missed.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from postsieve.llm.words import map_slices, mixed
 from postsieve.session import ship_package
 
 SLOTS = 64
-BAND_SLOTS = 4
+MOST_MISSED = 0.001
 PIECE, LONGEST = 64, 256
 CODES = 4
 SAMPLED_STEPS = np.array([3, 8, 14, 22, 32, 44, 58, 74, 92, 112, 134, 158, 190, 240, 320, 450])
@@ -110,20 +111,28 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(2 * common / (1 + common))
 
 
-def _bands(fingerprint: str) -> Column:
-    starts = F.array(*(F.lit(1 + i) for i in range(0, SLOTS, BAND_SLOTS)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring(fingerprint, at, F.lit(BAND_SLOTS)).alias("bytes")))
+def band_slots(least: float) -> int:
+    """The widest band with which at most ``MOST_MISSED`` of the texts that are just alike enough share none."""
+    common = least / (2 - least)  # the share of slots in which such texts agree
+    fits = [n for n in range(1, 9) if (1 - common**n) ** (SLOTS // n) <= MOST_MISSED]
+    return max(fits, default=1)
+
+
+def _bands(fingerprint: str, slots: int) -> Column:
+    starts = F.array(*(F.lit(1 + i) for i in range(0, SLOTS - slots + 1, slots)))
+    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring(fingerprint, at, F.lit(slots)).alias("bytes")))
 
 
 def similar_texts(queries: DataFrame, index: DataFrame, least: float = 0.8) -> DataFrame:
-    """``(fingerprint, match, likeness)``: different fingerprints of both tables that are alike enough.
+    """``(fingerprint, match, likeness)``: fingerprints of both tables that are alike enough, each pair once.
 
     Both tables have a column ``fingerprint``. Each different fingerprint is searched once, however many
-    texts share it; texts follow by joining on the fingerprint.
+    texts share it; texts follow by joining on the fingerprint. Pairs that are just alike enough are missed
+    with odds of at most ``MOST_MISSED``, others with lower odds.
     """
     ship_package(queries.sparkSession)
     sides = [
-        df.select(F.col("fingerprint").alias(name)).distinct().withColumn("band", F.explode(_bands(name)))
+        df.select(F.col("fingerprint").alias(name)).distinct().withColumn("band", F.explode(_bands(name, band_slots(least))))
         for df, name in ((queries, "fingerprint"), (index, "match"))
     ]
     pairs = sides[0].join(sides[1], "band").select("fingerprint", "match").distinct()

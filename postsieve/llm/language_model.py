@@ -37,7 +37,8 @@ STATES = 6
 FREQUENT = 65_536
 PASSES = 3
 SAMPLE_TEXTS, SAMPLE_PASSES = 600, 15
-CHUNK = 128
+CHUNK = 256
+SIDE_BY_SIDE = 4096
 END = np.uint64(1)  # the token after the last word; no word has this hash but by chance
 
 
@@ -140,40 +141,92 @@ def _parsed(batch: pa.RecordBatch, words: Vocabulary) -> pa.RecordBatch:
     )
 
 
+def _steps(lengths: np.ndarray) -> list[int]:
+    """How many sequences, the longest first, have a token at each step."""
+    return [int(n) for n in np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")]
+
+
+def _transfers(model: StateModel, chunks: list[np.ndarray]) -> np.ndarray:
+    """For each chunk, how the state before its first token leads to each state at its last one."""
+    k = len(model.start)
+    order = np.argsort([-len(c) for c in chunks], kind="stable")
+    lengths = np.array([len(chunks[i]) for i in order])
+    flat, begin = np.concatenate([chunks[i] for i in order]), np.cumsum(lengths) - lengths
+    state = np.broadcast_to(np.eye(k), (len(chunks), k, k)).copy()
+    for t, n in enumerate(_steps(lengths)):
+        ahead = state[:n] @ model.moves if t else state[:n]
+        ahead = ahead * model.emits[flat[begin[:n] + t]][:, None, :]
+        state[:n] = ahead / ahead.sum(axis=(1, 2), keepdims=True)
+    result = np.empty_like(state)
+    result[order] = state
+    return result
+
+
+def _borders(model: StateModel, texts: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Of each chunk: the states before it, given the text so far, and the weight of its last state for what follows.
+
+    The states before a text's first chunk are zero.
+    """
+    k, count = len(model.start), sum(map(len, texts))
+    before, after = np.zeros((count, k)), np.ones((count, k))
+    long = [(i, text) for i, text in zip(np.cumsum([0, *map(len, texts)]), texts) if len(text) > 1]
+    if long:
+        transfers = iter(_transfers(model, [chunk for _, text in long for chunk in text]))
+        for first, text in long:
+            own = [next(transfers) for _ in text]
+            ahead = model.start
+            for i, transfer in enumerate(own[:-1], first + 1):
+                state = ahead @ transfer
+                before[i] = state / state.sum()
+                ahead = before[i] @ model.moves
+            for i in range(first + len(own) - 2, first - 1, -1):
+                weight = model.moves @ (own[i - first + 1] @ after[i + 1])
+                after[i] = weight / weight.sum()
+    return before, after
+
+
 def expected_counts(model: StateModel, texts: list[np.ndarray]) -> np.ndarray:
-    """Forward-backward over texts given as class sequences: expected starts, moves and emissions.
+    """Forward-backward over whole texts given as class sequences: expected starts, moves and emissions.
 
-    Texts are cut into chunks that run side by side; every chunk starts like a text.
+    Texts are cut into chunks that run side by side. What the rest of a text says about the states at a
+    chunk's borders is worked out first, so the counts are those of the uncut text.
     """
     k = len(model.start)
     starts, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros((CLASSES, k))
-    chunks = [t[i : i + CHUNK] for t in texts for i in range(0, len(t), CHUNK)]
-    chunks.sort(key=len, reverse=True)
-    for first in range(0, len(chunks), 4096):
-        group = chunks[first : first + 4096]
-        lengths = np.array([len(c) for c in group])
-        flat, begin = np.concatenate(group), np.cumsum(lengths) - lengths
-        active = [int(np.searchsorted(-lengths, -t, side="left")) for t in range(int(lengths[0]))]
-        alphas, scales = [], []
+    cut = [[t[i : i + CHUNK] for i in range(0, len(t), CHUNK)] for t in texts]
+    chunks = [chunk for text in cut for chunk in text]
+    if not chunks:
+        return np.concatenate([starts, moves.ravel(), emits.ravel()])
+    before, after = _borders(model, cut)
+    order = np.argsort([-len(c) for c in chunks], kind="stable")
+    for first in range(0, len(order), SIDE_BY_SIDE):
+        group = order[first : first + SIDE_BY_SIDE]
+        lengths = np.array([len(chunks[i]) for i in group])
+        flat, begin = np.concatenate([chunks[i] for i in group]), np.cumsum(lengths) - lengths
+        inside = before[group].any(axis=1)  # the text goes on from the chunk before
+        active, alphas, scales = _steps(lengths), [], []
         for t, n in enumerate(active):
-            ahead = np.broadcast_to(model.start, (n, k)) if t == 0 else alphas[-1][:n] @ model.moves
+            ahead = alphas[-1][:n] @ model.moves if t else np.where(inside[:, None], before[group] @ model.moves, model.start)
             alpha = ahead * model.emits[flat[begin[:n] + t]]
             scales.append(alpha.sum(axis=1, keepdims=True))
             alphas.append(alpha / scales[-1])
         beta = np.ones((0, k))
         for t in range(len(active) - 1, -1, -1):
             n = active[t]
-            beta = np.vstack([beta, np.ones((n - len(beta), k))])
+            last = slice(len(beta), n)  # chunks that end here
+            weight = after[group[last]]
+            beta = np.vstack([beta, weight / (alphas[t][last] * weight).sum(axis=1, keepdims=True)])
             gamma = alphas[t] * beta
             classes = flat[begin[:n] + t]
             for s in range(k):
                 emits[:, s] += np.bincount(classes, gamma[:, s], CLASSES)
+            ahead = model.emits[classes] * beta / scales[t]
             if t:
-                ahead = model.emits[classes] * beta / scales[t]
                 moves += model.moves * (alphas[t - 1][:n].T @ ahead)
                 beta = ahead @ model.moves.T
             else:
-                starts += gamma.sum(axis=0)
+                moves += model.moves * (before[group].T @ ahead)
+                starts += gamma[~inside].sum(axis=0)
     return np.concatenate([starts, moves.ravel(), emits.ravel()])
 
 
@@ -192,8 +245,10 @@ def _class_lists(column: pa.Array) -> list[np.ndarray]:
 def train(parsed: DataFrame) -> StateModel:
     """Baum-Welch over all rows of ``parsed`` that aren't held out."""
     training = parsed.filter("NOT held_out").select("doc_id", "classes")
-    sample = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).select("classes").toArrow()
-    texts = [t[:2000] for t in _class_lists(sample.column("classes"))]
+    # Twice the share that is wanted passes the filter, so tasks have few texts to sort.
+    lot, share = F.xxhash64("doc_id"), min(1.0, 2 * SAMPLE_TEXTS / max(training.count(), 1))
+    likely = training.filter(lot <= (2 * share - 1) * 2.0**63)
+    texts = _class_lists(likely.orderBy(lot, "doc_id").limit(SAMPLE_TEXTS).select("classes").toArrow().column("classes"))
     rng = np.random.default_rng(11)
     # Texts start out as mostly one state each, which lets states settle on kinds of text.
     owner = rng.integers(STATES, size=len(texts))

@@ -177,3 +177,24 @@ def test_edited_texts_stay_alike_and_are_found(spark):
     ids = [{bytes(r.fingerprint): r.doc_id for r in p.collect()} for p in prints[:2]]
     found = {(ids[0][bytes(r.fingerprint)], ids[1][bytes(r.match)]) for r in pairs}
     assert all(a == b for a, b in found) and len(found) >= 36
+
+
+def test_search_finds_nearly_all_alike_fingerprints(spark):
+    """Recall against comparing every pair, at two degrees of likeness."""
+    rng = random.Random(12)
+    texts = []
+    for _ in range(60):
+        base = prose(rng, 120, 3000).split()
+        for edits in (0, 3, 8, 16, 30):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = f"edit{rng.randrange(999)}"
+            texts.append(" ".join(copy))
+    prints = edit_fingerprints.add_fingerprint(documents(spark, texts), "text", "fingerprint").cache()
+    sides = prints.select("fingerprint").crossJoin(prints.select(F.col("fingerprint").alias("match"))).distinct()
+    pairs = sides.withColumn("likeness", edit_fingerprints.likeness("fingerprint", "match")).collect()
+    for least in (0.6, 0.8):
+        alike = {(bytes(r.fingerprint), bytes(r.match)) for r in pairs if r.likeness >= least}
+        found = edit_fingerprints.similar_texts(prints, prints, least).collect()
+        found = {(bytes(r.fingerprint), bytes(r.match)) for r in found}
+        assert found <= alike and len(found) >= 0.99 * len(alike) > 300

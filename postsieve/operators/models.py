@@ -52,8 +52,8 @@ MAX_SMALL_SET_PARTITIONS = 8
 # Tree learners group this much node statistics per pass over the data; more
 # memory means fewer passes for deep trees and large forests.
 TREE_NODE_MEMORY_MB = 2048
-# Convergence tolerance of the SVM solver (the usual libsvm default is 1e-3).
-SVM_TOLERANCE = 1e-4
+# Convergence tolerance of the SVM solver, as is usual. A tenth of it takes five times as long for the same labels.
+SVM_TOLERANCE = 1e-3
 
 
 def build_learner(name: str, n_train: int):

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsieve.functions.text import stem_word
 from postsieve.operators.features import MIN_TERM_CHARS
 
 
@@ -34,11 +35,12 @@ def heavy_terms(tokens: DataFrame, n_posts: int, share=Fraction(1, 100)) -> Data
     return df.filter(F.col("df_est") * F.lit(f.denominator) >= F.lit(n_posts * f.numerator))
 
 
-def vocabulary_size_estimate(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: number of posts and an estimate of the number of distinct terms."""
-    terms = F.filter("tokens", lambda t: F.char_length(t) >= MIN_TERM_CHARS)
-    n_posts = tokens.count()
-    estimate = tokens.select(F.explode(terms).alias("term")).agg(
-        F.approx_count_distinct("term", rsd).cast("bigint").alias("n_terms_est")
-    )
-    return estimate.select(F.lit(n_posts).cast("bigint").alias("n_posts"), "n_terms_est")
+def vocabulary_size_estimate(unstemmed: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """One row: number of posts and an estimate of the number of distinct terms.
+
+    ``unstemmed`` has ``tokens`` before stemming. Each different word is stemmed once, not at every occurrence.
+    """
+    words = unstemmed.select(F.explode("tokens").alias("word")).distinct()
+    terms = words.select(stem_word("word").alias("term")).filter(F.char_length("term") >= MIN_TERM_CHARS)
+    estimate = terms.agg(F.approx_count_distinct("term", rsd).cast("bigint").alias("n_terms_est"))
+    return estimate.select(F.lit(unstemmed.count()).cast("bigint").alias("n_posts"), "n_terms_est")

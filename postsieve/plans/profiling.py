@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsieve.functions.text import char_length
-from postsieve.operators import profile, quality, sketches
+from postsieve.operators import cleaning, profile, quality, sketches
 from postsieve.plans.corpus import Corpus
+from postsieve.session import ship_package
 from postsieve.sources.tables import SCHEMAS, table_path
 
 CATEGORY_COLUMNS = {
@@ -90,7 +91,10 @@ def pool_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pool_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool size and an estimate of its number of distinct terms."""
-    return sketches.vocabulary_size_estimate(Corpus(spark, data_dir).pool_line_tokens)
+    ship_package(spark)
+    corpus = Corpus(spark, data_dir)
+    posts = corpus.raw_pool.select(F.col("line_no").alias("doc_id"), "text")
+    return sketches.vocabulary_size_estimate(cleaning.unstemmed_tokens(posts, corpus.stop))
 
 
 # SQL statements of the results (DuckDB dialect) over the input tables as views.

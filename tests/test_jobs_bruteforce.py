@@ -6,8 +6,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from postsieve.plans import text_jobs
+from postsieve.functions.porter2 import stem
+from postsieve.operators import cleaning
+from postsieve.plans import bayes_jobs, experiment, text_jobs
 from postsieve.plans.corpus import Corpus
 
 
@@ -89,3 +92,43 @@ def test_pool_source_profile_adds_up(spark, sf0001):
     assert totals[1] == preds.filter("predicted = 1").count()
     assert totals[2] == preds.filter("predicted = 1 AND confidence >= 0.95").count()
     assert profile.count() == corpus.raw_pool.select("source").distinct().count()
+
+
+def test_stem_terms_count_the_posts_of_each_token(spark, sf0001):
+    corpus = Corpus(spark, sf0001)
+    lists = [cleaning.unstemmed_tokens(corpus.all_posts, corpus.stop, c).collect() for c in ("supervised", "self_training")]
+    posts = {}
+    for r in (r for rows in lists for r in rows):
+        posts.setdefault(r["doc_id"], set()).update(r["tokens"])
+    expected = Counter(t for tokens in posts.values() for t in tokens)
+    rows = text_jobs.stem_terms(spark, sf0001).collect()
+    assert {r["token"]: r["n_docs"] for r in rows} == expected
+    assert all(r["stem"] == stem(r["token"]) for r in rows)
+
+
+def test_loaded_naive_bayes_model_scores_as_before(spark, sf0001):
+    key = ["doc_id", "predicted", F.round("score_0", 9), F.round("score_1", 9)]
+    before = bayes_jobs.nb_predict(spark, sf0001).select(*key).collect()
+    assert sorted(bayes_jobs.model_roundtrip(spark, sf0001).select(*key).collect()) == sorted(before)
+
+
+def test_experiments_are_ranked_by_f1_of_the_relevant_class(spark, monkeypatch):
+    f1 = {"tf": 0.5, "tfidf": None, "trigram": 0.7}
+
+    def report(corpus, kind):
+        rows = [("m1", c, 0.1, 0.2, f1[kind]) for c in ("Relevant", "Not Relevant")] + [("m2", "Relevant", 0.1, 0.2, 0.6)]
+        return spark.createDataFrame(rows, "model string, class string, precision double, recall double, f1 double")
+
+    monkeypatch.setattr(experiment, "run_experiment", report)
+    rows = sorted(experiment.compare_experiments(spark, "unused").collect(), key=lambda r: r["rank"])
+    assert [(r["features"], r["model"]) for r in rows] == [
+        ("trigram", "m1"), ("tf", "m2"), ("tfidf", "m2"), ("trigram", "m2"), ("tf", "m1"), ("tfidf", "m1")
+    ]
+
+
+def test_reliable_source_experiment_tries_posts_of_trusted_clients(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(experiment, "run_experiment", lambda corpus, kind, classified, name: classified)
+    got = {r["doc_id"] for r in experiment.experiment_reliable_sources(spark, sf0001).collect()}
+    rows = Corpus(spark, sf0001).classified.collect()
+    trusted = {r["source"] for r in rows if r["label"] == 1}
+    assert got == {r["doc_id"] for r in rows if r["source"] in trusted}

@@ -8,8 +8,8 @@ Two documents link when their sets of word n-grams have a Jaccard similarity of
 2. **Tiles.** Within a band the hash space is cut into slices. Linked sets differ in at most
    ``d`` n-grams, a bound that the band fixes, and there are more than ``d`` slices: at least
    one slice holds the same n-grams in both. A tile is one band, slice and content. Large sets
-   need only ``MAX_SLICES`` of their slices, of which over a third agree for any linked pair:
-   the odds that none does are below 1e-10.
+   need only some of their slices. With ``MOST_SLICES``, over a third of these agree for any linked pair,
+   and the odds that none does are below 1e-10. ``Rule(most_slices=None)`` uses all slices and misses none.
 3. **Bitmap bound.** Each set has a hashed bitmap. Every bit that one set has and the other
    lacks is an n-gram outside the overlap, so bit counts bound the overlap from above.
 4. **Exact intersection** of the sorted n-gram hashes decides the pairs that are left.
@@ -42,7 +42,7 @@ from postsieve.llm.store import Workspace
 from postsieve.llm.words import hashed_words, lists, map_slices, mixed
 
 BAND_RATIO = 1.6
-MAX_SLICES = 48
+MOST_SLICES = 48
 BITMAP_LONGS = 16
 OUTLINE_LONGS = 4
 # A crowd gets a further head while more than CROWD members that link with none share an n-gram, at most MAX_HEADS of them,
@@ -58,10 +58,14 @@ _MASK = np.uint64(2**HASH_BITS - 1)
 
 @dataclass(frozen=True)
 class Rule:
-    """When documents link: n-gram length in words and least similarity in percent."""
+    """When documents link: n-gram length in words and least similarity in percent.
+
+    ``most_slices`` bounds the tiles that a long text is in; None sets no bound.
+    """
 
     words: int = 5
     percent: int = 80
+    most_slices: int | None = MOST_SLICES
 
     def bands(self, largest: int) -> np.ndarray:
         """Lower bounds of the size bands, to the second one above ``largest``."""
@@ -107,7 +111,7 @@ def _tiles(rule: Rule, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
     starts = np.cumsum(sizes) - sizes
     rows = np.flatnonzero(sizes)
     upper = rows[100 * sizes[rows] >= rule.percent * bounds[own[rows] + 1]]
-    keys, owners = [], []
+    keys, owners, most = [], [], rule.most_slices or np.iinfo(np.int64).max
     for members, band in ((rows, own[rows]), (upper, own[upper] + 1)):
         if not len(members):
             continue
@@ -117,20 +121,20 @@ def _tiles(rule: Rule, grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
         at = np.arange(len(member)) - np.repeat(np.cumsum(size) - size, size) + starts[members][member]
         gram = grams[at]
         place = ((gram >> np.uint64(12)) * n_slices[member].astype(np.uint64) >> np.uint64(40)).astype(np.int64)
-        used = np.flatnonzero(place < MAX_SLICES)
+        used = np.flatnonzero(place < most)
         member_used, place_used = member[used], place[used]
         # Hashes are sorted, so the n-grams of a slice stand together.
         new = np.ones(len(used), bool)
         new[1:] = (member_used[1:] != member_used[:-1]) | (place_used[1:] != place_used[:-1])
         begin = np.flatnonzero(new)
         content = np.add.reduceat(mixed(gram[used]), begin) if len(begin) else np.zeros(0, np.uint64)
-        label = (band[member_used[begin]] * MAX_SLICES + place_used[begin]).astype(np.uint64)
+        label = (band[member_used[begin]] * 2**40 + place_used[begin]).astype(np.uint64)
         keys.append(mixed(content ^ mixed(label + np.uint64(1))))
         owners.append(members[member_used[begin]])
         # A set with more empty slices than the band allows for could agree with another such
         # set in empty slices only. Such sets share one of their smallest n-grams.
         filled = np.bincount(member_used[begin], minlength=len(members))
-        for sparse in np.flatnonzero((n_slices <= MAX_SLICES) & (n_slices - filled > spare)):
+        for sparse in np.flatnonzero((n_slices <= most) & (n_slices - filled > spare)):
             row, count = members[sparse], size[sparse]
             prefix = count - -(-rule.percent * count // 100) + 1
             keys.append(mixed(grams[starts[row] : starts[row] + prefix] + np.uint64(2**60)))

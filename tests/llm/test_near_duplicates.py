@@ -58,8 +58,9 @@ def test_finds_every_link_near_the_threshold_at_every_size(spark):
                     copy[at : at + rng.randrange(2)] = [f"new{rng.randrange(999)}"] * rng.randrange(2)
                 texts.append(" ".join(copy))
     texts += texts[::7]
-    rule = Rule(words=4, percent=85)
-    assert classes(documents(spark, texts), rule) == brute_force(list(enumerate(texts)), rule)
+    expected = brute_force(list(enumerate(texts)), Rule(words=4, percent=85))
+    for most_slices in (48, None):
+        assert classes(documents(spark, texts), Rule(words=4, percent=85, most_slices=most_slices)) == expected
 
 
 def test_a_chain_of_links_in_one_crowded_tile_is_followed(spark):

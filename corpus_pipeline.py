@@ -18,9 +18,12 @@ from postsieve.sources.tables import table_path
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic or poor than good."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    graded = quality.grade_documents(rows, quality.train(quality.labelled(docs, labels)))
-    return graded.filter(F.col("top_probability") >= jobs.LEAST_TOP_PROBABILITY).select("row.*")
+    # Other columns go by their number for a while, so that none has the name of a grade.
+    numbered = {c: c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
+    model = quality.train(quality.labelled(docs, labels))
+    graded = quality.grade_documents(docs.toDF(*numbered.values()), model)
+    kept = graded.filter(F.col("top_probability") >= jobs.LEAST_TOP_PROBABILITY)
+    return kept.select(*(F.col(number).alias(c) for c, number in numbered.items()))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

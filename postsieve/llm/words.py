@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from postsieve.session import ship_package
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SLICE_ROWS = 4_000
 
 _SEPARATOR = np.zeros(256, bool)

@@ -11,6 +11,7 @@ import pytest
 
 from postsieve.session import local_session
 
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(cores=8, shuffle_partitions=8, app="postsieve-tests")

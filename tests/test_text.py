@@ -115,3 +115,7 @@ def test_normalize_text_undoes_one_repost_prefix(spark):
     )
     got = [r["n"] for r in df.select(T.normalize_text(F.col("text")).alias("n")).collect()]
     assert got == ["smoke is bad", "smoke is bad", None, "rt @b: x"]
+
+
+def test_stems_kept_by_a_worker_are_limited():
+    assert stem.cache_info().maxsize <= 200_000
